@@ -9,8 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerscope.operators import analytics, benford, controls, reports, screens, standardise
+from ledgerscope.operators import analytics, approx, benford, controls, graph, reports, review, screens, seeding, standardise
 from ledgerscope.plans.inputs import AuditInputs
+from ledgerscope.plans import audit
+from ledgerscope.session import new_work_dir
+from ledgerscope.sources import exports, sinks
+from ledgerscope.sources.ledger_store import LedgerStore
 
 
 def _inputs(spark: SparkSession, tables_dir: str) -> AuditInputs:
@@ -277,3 +281,134 @@ def account_exception_summary(spark: SparkSession, tables_dir: str) -> DataFrame
     """Per account: reconciliation result and exception-row counts."""
     inputs = _inputs(spark, tables_dir)
     return reports.account_exception_summary(inputs.recon_detail, inputs.flagged)
+
+
+# Ingestion ----------------------------------------------------------------------
+
+
+def normalise_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Header names of every export file, as written and normalised."""
+    return exports.normalise_headers(_inputs(spark, tables_dir).export_files)
+
+
+def read_csv_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Data records of every CSV export, aligned by column name."""
+    return exports.read_csv_exports(_inputs(spark, tables_dir).export_files)
+
+
+def read_excel_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Data records of every workbook export's first sheet, aligned by column name."""
+    return exports.read_excel_exports(_inputs(spark, tables_dir).export_files)
+
+
+def union_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """CSV and workbook records stacked by column name."""
+    files = _inputs(spark, tables_dir).export_files
+    return exports.union_exports(exports.read_csv_exports(files), exports.read_excel_exports(files))
+
+
+def ingest_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole ingestion job's rows; fails when there is no export file."""
+    rows, _, _ = exports.ingest_exports(_inputs(spark, tables_dir).export_files)
+    return rows
+
+
+def ingest_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records per export file and in total."""
+    files = _inputs(spark, tables_dir).export_files
+    rows = exports.union_exports(exports.read_csv_exports(files), exports.read_excel_exports(files))
+    return exports.ingest_manifest(files, rows)
+
+
+def validate_export_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Required and unexpected header columns per export file."""
+    return exports.validate_export_schema(_inputs(spark, tables_dir).export_files)
+
+
+# Stored outputs -------------------------------------------------------------------
+
+
+def publish_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean ledger and vendor master stored as tables and registered for SQL."""
+    inputs = _inputs(spark, tables_dir)
+    location = new_work_dir(spark, "published")
+    return sinks.publish_tables(spark, {"transactions": inputs.clean, "vendors": inputs.vendors}, location)
+
+
+def write_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four audit reports written as headered CSV."""
+    inputs = _inputs(spark, tables_dir)
+    return sinks.write_reports(spark, audit.build_reports(inputs), new_work_dir(spark, "reports"))
+
+
+def run_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole audit run; returns its KPI row."""
+    return audit.run_audit(spark, tables_dir, new_work_dir(spark, "audit")).kpis
+
+
+def incremental_ledger_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every delivery upserted into a stored ledger, latest export winning."""
+    store = LedgerStore(spark, new_work_dir(spark, "ledger-store"))
+    postings = _inputs(spark, tables_dir).postings
+    store.apply(postings)
+    return store.current()
+
+
+# Approximate aggregates -----------------------------------------------------------
+
+
+def approx_distinct_vendors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct vendors paid per month."""
+    return approx.approx_distinct_vendors(_inputs(spark, tables_dir).clean)
+
+
+def approx_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated median, 90th and 99th percentile of amounts per account."""
+    return approx.approx_amount_quantiles(_inputs(spark, tables_dir).clean)
+
+
+def approx_heavy_vendors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vendors holding at least one percent of ledger rows."""
+    return approx.approx_heavy_vendors(_inputs(spark, tables_dir).clean)
+
+
+# Control testing --------------------------------------------------------------------
+
+
+def inject_defects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A copy of the clean ledger with defects seeded by key rules."""
+    return seeding.inject_defects(_inputs(spark, tables_dir).clean)
+
+
+def render_dirty_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed amounts and dates rendered as messy export text."""
+    return seeding.render_dirty_export(_inputs(spark, tables_dir).clean)
+
+
+# Reviews ----------------------------------------------------------------------------
+
+
+def latest_review_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current auditor decision per reviewed posting."""
+    return review.latest_review_outcomes(_inputs(spark, tables_dir).reviews)
+
+
+def screen_review_yield(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many screened postings auditors reviewed and confirmed."""
+    inputs = _inputs(spark, tables_dir)
+    latest = review.latest_review_outcomes(inputs.reviews)
+    return review.screen_review_yield(inputs.duplicate_rows, inputs.near_pairs, latest)
+
+
+# Clusters ---------------------------------------------------------------------------
+
+
+def vendor_entity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vendor IDs linked by shared names or shared invoice and amount."""
+    inputs = _inputs(spark, tables_dir)
+    return graph.vendor_entity_clusters(inputs.clean, inputs.vendors)
+
+
+def duplicate_payment_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-duplicate payment pairs chained into clusters."""
+    return graph.duplicate_payment_clusters(_inputs(spark, tables_dir).near_pairs)
