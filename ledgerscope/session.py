@@ -60,3 +60,31 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers, once per application.
+
+    Stages that run Python on executors (``mapInPandas``, keyed state) need
+    the package there.  It is zipped into the shared work folder and added
+    with ``addPyFile``; an application that already ships it (for example
+    with ``--py-files``) loses nothing.
+    """
+    import zipfile
+    from pathlib import Path
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    package = Path(__file__).resolve().parent
+    target = new_work_dir(spark, "pyfiles")
+    archive = f"{target.removeprefix('file:')}/ledgerscope.zip"
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for path in package.rglob("*"):
+            if path.suffix in (".py", ".sql") and "__pycache__" not in path.parts:
+                zf.write(path, path.relative_to(package.parent).as_posix())
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
