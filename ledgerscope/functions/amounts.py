@@ -12,7 +12,7 @@ from ledgerscope.functions.text import strip_ws
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
-def parse_amount(col: Column, precision: int = 18, scale: int = 2) -> Column:
+def parse_amount(col: Column, precision: int = 18, scale: int = 2, trimmed: bool = False) -> Column:
     """Parse export money text into ``decimal(precision, scale)``.
 
     Whitespace is trimmed and blank text is NULL.  Text wrapped in parentheses
@@ -20,13 +20,14 @@ def parse_amount(col: Column, precision: int = 18, scale: int = 2) -> Column:
     symbols ``£ $ , ( )`` are dropped, which makes ``(-5)`` and ``$(5)`` positive.
     The rest must be a plain or exponent decimal, otherwise NULL.  The value is
     rounded half away from zero to ``scale`` places and is NULL when it does not
-    fit the precision.  No binary float is involved at any step.
+    fit the precision.  No binary float is involved at any step.  Pass
+    ``trimmed=True`` when the text is already stripped of whitespace.
     """
-    trimmed = strip_ws(col)
-    negative = trimmed.startswith("(") & trimmed.endswith(")")
-    body = strip_ws(F.regexp_replace(trimmed, r"[£$,()]", ""))
+    text = col if trimmed else strip_ws(col)
+    negative = text.startswith("(") & text.endswith(")")
+    body = strip_ws(F.translate(text, "£$,()", ""))
     value = F.when(body.rlike(NUMBER_PATTERN), body.try_cast(f"decimal({precision},{scale})"))
-    return F.when(trimmed != F.lit(""), F.when(negative, -value).otherwise(value))
+    return F.when(text != F.lit(""), F.when(negative, -value).otherwise(value))
 
 
 def money_text(amount: Column, style: Column | int) -> Column:

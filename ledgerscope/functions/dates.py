@@ -7,57 +7,44 @@ from pyspark.sql import functions as F
 
 from ledgerscope.functions.text import strip_ws
 
-# English month abbreviations, January first, for the "04 Mar 2024" style.
-MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
-
 ISO_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})(?:[ T]([0-9]{2}):([0-9]{2}):([0-9]{2}))?$"
 SLASH_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
 NAMED_PATTERN = r"^([0-9]{1,2}) ([A-Za-z]{3}) ([0-9]{4})$"
 
 
-def _calendar_date(year: Column, month: Column, day: Column) -> Column:
-    """The date when (year, month, day) names a real calendar day, else NULL."""
-    text = F.concat_ws("-", year, month, day)
-    return F.when(year.isNotNull() & month.isNotNull() & day.isNotNull(), F.try_to_date(text, "y-M-d"))
-
-
-def _group(col: Column, pattern: str, index: int) -> Column:
-    return F.regexp_extract(col, pattern, index)
+def _element(arr: Column, index: int) -> Column:
+    return F.try_element_at(arr, F.lit(index))
 
 
-def parse_date(col: Column) -> Column:
+def parse_date(col: Column, trimmed: bool = False) -> Column:
     """Parse export date text into ``timestamp_ntz``, day first.
 
     Whitespace is trimmed.  Shapes are tried in order and the first one naming a
     real calendar date wins: ISO ``yyyy-MM-dd`` with an optional ``HH:mm:ss``
     after a space or ``T`` (the time is kept), ``d/M/yyyy``, ``M/d/yyyy`` and
     ``d MMM yyyy`` with an English month in any case.  Years have exactly four
-    digits.  Anything else, including two-digit years, a bare year and
-    impossible dates such as 31/02/2024, is NULL.
+    digits and days and months one or two.  Anything else, including two-digit
+    years, a bare year and impossible dates such as 31/02/2024, is NULL.
+
+    A regular expression only checks each shape; the calendar check is Spark's
+    own strict date parsing, so the whole parse stays a short native expression.
+    Pass ``trimmed=True`` when the text is already stripped of whitespace.
     """
-    text = strip_ws(col)
-
-    iso = text.rlike(ISO_PATTERN)
-    iso_date = _calendar_date(_group(text, ISO_PATTERN, 1), _group(text, ISO_PATTERN, 2), _group(text, ISO_PATTERN, 3))
-    hh = F.when(_group(text, ISO_PATTERN, 4) != "", _group(text, ISO_PATTERN, 4).cast("int")).otherwise(F.lit(0))
-    mi = F.when(_group(text, ISO_PATTERN, 5) != "", _group(text, ISO_PATTERN, 5).cast("int")).otherwise(F.lit(0))
-    ss = F.when(_group(text, ISO_PATTERN, 6) != "", _group(text, ISO_PATTERN, 6).cast("int")).otherwise(F.lit(0))
-    time_ok = (hh <= 23) & (mi <= 59) & (ss <= 59)
+    text = col if trimmed else strip_ws(col)
+
+    parts = F.split(text, "[ T]", 2)
+    iso_date = F.try_to_date(_element(parts, 1), "y-M-d")
+    clock = F.split(F.coalesce(_element(parts, 2), F.lit("00:00:00")), ":")
+    hh, mi, ss = (_element(clock, i).cast("int") for i in (1, 2, 3))
+    iso_ok = text.rlike(ISO_PATTERN) & iso_date.isNotNull() & (hh <= 23) & (mi <= 59) & (ss <= 59)
     iso_ts = F.when(
-        iso & iso_date.isNotNull() & time_ok,
-        F.make_timestamp_ntz(F.year(iso_date), F.month(iso_date), F.dayofmonth(iso_date), hh, mi, ss),
+        iso_ok, F.make_timestamp_ntz(F.year(iso_date), F.month(iso_date), F.dayofmonth(iso_date), hh, mi, ss)
     )
 
-    slash = text.rlike(SLASH_PATTERN)
-    first, second, year = (_group(text, SLASH_PATTERN, i) for i in (1, 2, 3))
-    slash_date = F.when(slash, F.coalesce(_calendar_date(year, second, first), _calendar_date(year, first, second)))
-
-    named = text.rlike(NAMED_PATTERN)
-    month_no = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), F.lower(_group(text, NAMED_PATTERN, 2)))
-    named_date = F.when(
-        named & (month_no > 0),
-        _calendar_date(_group(text, NAMED_PATTERN, 3), month_no.cast("string"), _group(text, NAMED_PATTERN, 1)),
+    slash_date = F.when(
+        text.rlike(SLASH_PATTERN), F.coalesce(F.try_to_date(text, "d/M/y"), F.try_to_date(text, "M/d/y"))
     )
+    named_date = F.when(text.rlike(NAMED_PATTERN), F.try_to_date(text, "d MMM y"))
 
     return F.coalesce(iso_ts, slash_date.cast("timestamp_ntz"), named_date.cast("timestamp_ntz"))
 

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 # no-break spaces), every separator (Zs, Zl, Zp) and the ASCII information
 # separators U+001C..U+001F, which Python's str.strip also removes.
 WS_CLASS = r"[\p{IsWhite_Space}\p{Z}\x{1C}-\x{1F}]"
+# The same set as characters, by rule: every code point Python counts as space.
+WS_CHARS = "".join(chr(c) for c in range(0x3001) if chr(c).isspace())
 
 # Cell texts that exports use for "no value"; read as NULL on ingestion.
 NULL_TOKENS = ("N/A", "NA", "NULL", "null", "NaN", "nan", "None", "#N/A")
@@ -16,7 +18,7 @@ NULL_TOKENS = ("N/A", "NA", "NULL", "null", "NaN", "nan", "None", "#N/A")
 
 def strip_ws(col: Column) -> Column:
     """Remove leading and trailing Unicode whitespace; NULL stays NULL."""
-    return F.regexp_replace(col, rf"^{WS_CLASS}+|{WS_CLASS}+$", "")
+    return F.btrim(col, F.lit(WS_CHARS))
 
 
 def collapse_ws(col: Column) -> Column:

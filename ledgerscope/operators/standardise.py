@@ -74,13 +74,27 @@ def parse_postings(postings: DataFrame) -> DataFrame:
 
     Invoice, currency, account, description and position columns pass through
     untouched; unparseable values become NULL rather than dropping the row.
+    Texts are trimmed in their own projection so each is stripped once per row.
     """
-    return postings.select(
+    stripped = postings.select(
         strip_ws(F.col("transaction_id")).alias("transaction_id"),
         strip_ws(F.col("vendor_id")).alias("vendor_id"),
         "invoice_number",
-        parse_date(F.col("txn_date")).alias("txn_date"),
-        parse_amount(F.col("amount")).alias("amount"),
+        strip_ws(F.col("txn_date")).alias("_date_text"),
+        strip_ws(F.col("amount")).alias("_amount_text"),
+        "currency",
+        "gl_account",
+        "description",
+        "source_file",
+        "line_no",
+        "exported_at",
+    )
+    return stripped.select(
+        "transaction_id",
+        "vendor_id",
+        "invoice_number",
+        parse_date(F.col("_date_text"), trimmed=True).alias("txn_date"),
+        parse_amount(F.col("_amount_text"), trimmed=True).alias("amount"),
         "currency",
         "gl_account",
         "description",

@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerscope.operators import benford, controls, reports, screens, standardise
+from ledgerscope.session import checkpoint_root
 from ledgerscope.sources import tables
 
 
@@ -18,10 +19,11 @@ class AuditInputs:
     ledger's shuffle in particular) are computed once and reused.
     """
 
-    def __init__(self, spark: SparkSession, tables_dir: str, clean: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, tables_dir: str, clean: DataFrame | None = None, materialize: bool = False):
         self.spark = spark
         self.tables_dir = tables_dir
         self._clean = clean
+        self._materialize = materialize
 
     @cached_property
     def postings(self) -> DataFrame:
@@ -45,7 +47,20 @@ class AuditInputs:
 
     @cached_property
     def clean(self) -> DataFrame:
-        return self._clean if self._clean is not None else standardise.clean_transactions(self.postings)
+        """The clean ledger.
+
+        With ``materialize`` it is written once to the shared checkpoint folder,
+        for jobs that read it in several branches: otherwise each branch, with
+        its own filters pushed below the de-duplication, would parse the raw
+        lines again.
+        """
+        if self._clean is not None:
+            return self._clean
+        clean = standardise.clean_transactions(self.postings)
+        if self._materialize:
+            checkpoint_root(self.spark)
+            clean = clean.checkpoint(eager=True)
+        return clean
 
     @cached_property
     def vendors(self) -> DataFrame:

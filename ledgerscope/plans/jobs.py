@@ -9,7 +9,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerscope.operators import analytics, approx, benford, controls, graph, reports, review, screens, seeding, standardise
+from ledgerscope.operators import (
+    analytics,
+    anomaly,
+    approx,
+    benford,
+    controls,
+    forecast,
+    graph,
+    learning,
+    reports,
+    review,
+    screens,
+    seeding,
+    standardise,
+)
 from ledgerscope.plans.inputs import AuditInputs
 from ledgerscope.plans import audit
 from ledgerscope.session import new_work_dir
@@ -21,6 +35,11 @@ def _inputs(spark: SparkSession, tables_dir: str) -> AuditInputs:
     return AuditInputs(spark, tables_dir)
 
 
+def _shared(spark: SparkSession, tables_dir: str) -> AuditInputs:
+    """Inputs for jobs that read the clean ledger in several branches: it is materialised once."""
+    return AuditInputs(spark, tables_dir, materialize=True)
+
+
 # Standardisation -----------------------------------------------------------
 
 
@@ -167,7 +186,7 @@ def benford_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def benford_drilldown(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows behind the most over-represented first digit."""
-    return benford.benford_drilldown(_inputs(spark, tables_dir).clean)
+    return benford.benford_drilldown(_shared(spark, tables_dir).clean)
 
 
 def benford_by_account(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -211,7 +230,7 @@ def account_running_total(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def orphan_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten orphan rows in a fixed order."""
-    inputs = _inputs(spark, tables_dir)
+    inputs = _shared(spark, tables_dir)
     return analytics.orphan_sample(controls.check_referential_integrity(inputs.clean, inputs.vendors).rows)
 
 
@@ -246,40 +265,40 @@ def source_file_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row of headline audit measures."""
-    return _inputs(spark, tables_dir).kpis
+    return _shared(spark, tables_dir).kpis
 
 
 def exceptions_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every failed (row, check) pair and every unreconciled account."""
-    return _inputs(spark, tables_dir).exceptions
+    return _shared(spark, tables_dir).exceptions
 
 
 def control_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Verdict and issue count per control and screen."""
-    inputs = _inputs(spark, tables_dir)
+    inputs = _shared(spark, tables_dir)
     return reports.control_summary(inputs.flagged, inputs.breaks)
 
 
 def exception_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exception counts by check and by issue."""
-    return reports.exception_counts(_inputs(spark, tables_dir).exceptions)
+    return reports.exception_counts(_shared(spark, tables_dir).exceptions)
 
 
 def exception_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Duplicate-payment and orphan exceptions, as a dashboard slicer would show them."""
     return reports.exception_detail(
-        _inputs(spark, tables_dir).exceptions, checks=["duplicate_payments", "referential_integrity"]
+        _shared(spark, tables_dir).exceptions, checks=["duplicate_payments", "referential_integrity"]
     )
 
 
 def vendor_exception_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per vendor: postings, spend and flagged rows per check."""
-    return reports.vendor_exception_profile(_inputs(spark, tables_dir).flagged)
+    return reports.vendor_exception_profile(_shared(spark, tables_dir).flagged)
 
 
 def account_exception_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per account: reconciliation result and exception-row counts."""
-    inputs = _inputs(spark, tables_dir)
+    inputs = _shared(spark, tables_dir)
     return reports.account_exception_summary(inputs.recon_detail, inputs.flagged)
 
 
@@ -337,7 +356,7 @@ def publish_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The four audit reports written as headered CSV."""
-    inputs = _inputs(spark, tables_dir)
+    inputs = _shared(spark, tables_dir)
     return sinks.write_reports(spark, audit.build_reports(inputs), new_work_dir(spark, "reports"))
 
 
@@ -395,7 +414,7 @@ def latest_review_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def screen_review_yield(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many screened postings auditors reviewed and confirmed."""
-    inputs = _inputs(spark, tables_dir)
+    inputs = _shared(spark, tables_dir)
     latest = review.latest_review_outcomes(inputs.reviews)
     return review.screen_review_yield(inputs.duplicate_rows, inputs.near_pairs, latest)
 
@@ -405,10 +424,39 @@ def screen_review_yield(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def vendor_entity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vendor IDs linked by shared names or shared invoice and amount."""
-    inputs = _inputs(spark, tables_dir)
+    inputs = _shared(spark, tables_dir)
     return graph.vendor_entity_clusters(inputs.clean, inputs.vendors)
 
 
 def duplicate_payment_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate payment pairs chained into clusters."""
     return graph.duplicate_payment_clusters(_inputs(spark, tables_dir).near_pairs)
+
+
+# Learned and statistical scoring ----------------------------------------------------
+
+
+def duplicate_review_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Review-priority scores for duplicate candidates, learned from auditor decisions."""
+    inputs = _shared(spark, tables_dir)
+    work = new_work_dir(spark, "review-model")
+    return learning.duplicate_review_classifier(
+        inputs.clean,
+        inputs.vendors,
+        inputs.duplicate_rows,
+        inputs.near_pairs,
+        review.latest_review_outcomes(inputs.reviews),
+        model_path=f"{work}/model",
+        scores_path=f"{work}/scores",
+    )
+
+
+def posting_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unsupervised anomaly score for every posting with an amount."""
+    return anomaly.posting_anomaly_scores(_shared(spark, tables_dir).clean)
+
+
+def vendor_spend_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly spend forecast per vendor for the months after the ledger ends."""
+    inputs = _inputs(spark, tables_dir)
+    return forecast.vendor_spend_forecast(inputs.clean, inputs.vendors)
