@@ -1,0 +1,31 @@
+"""Each job with reference SQL returns what the SQL states, run by DuckDB on the same tables."""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+
+from ledgerscope.plans import jobs, reference_sql
+from tests.sqlcompare import compare
+
+SQL = reference_sql.all_sql()
+# Jobs checked on the hand-dirtied copy of the tables as well.
+ODD_CORE = (
+    "clean_transactions", "clean_vendors", "cleaning_summary", "standardise_amounts", "standardise_dates",
+    "standardise_names", "check_uniqueness", "check_referential_integrity", "reconcile", "duplicate_payments",
+    "kpis", "exceptions_report", "near_duplicate_payments", "reexport_changes", "source_file_quality",
+)
+
+
+@pytest.mark.parametrize("job", sorted(SQL))
+def test_job_matches_sql_small(spark, small_dir, job):
+    assert compare(getattr(jobs, job)(spark, small_dir), small_dir, SQL[job]) is None
+
+
+@pytest.mark.parametrize("job", ODD_CORE)
+def test_job_matches_sql_odd(spark, data_root, job):
+    odd = os.path.join(data_root, "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no odd tables")
+    assert compare(getattr(jobs, job)(spark, odd), odd, SQL[job]) is None
