@@ -89,12 +89,19 @@ def parse_postings(postings: DataFrame) -> DataFrame:
         "line_no",
         "exported_at",
     )
-    return stripped.select(
+    # The parsed fields come out of a one-row generator: filters on them then
+    # stay above it instead of being pushed down with the parsers inlined,
+    # which would parse every line twice (once to filter, once to project).
+    parsed = F.struct(
+        parse_date(F.col("_date_text"), trimmed=True).alias("txn_date"),
+        parse_amount(F.col("_amount_text"), trimmed=True).alias("amount"),
+    )
+    return stripped.select("*", F.inline(F.array(parsed))).select(
         "transaction_id",
         "vendor_id",
         "invoice_number",
-        parse_date(F.col("_date_text"), trimmed=True).alias("txn_date"),
-        parse_amount(F.col("_amount_text"), trimmed=True).alias("amount"),
+        "txn_date",
+        "amount",
         "currency",
         "gl_account",
         "description",
@@ -105,8 +112,15 @@ def parse_postings(postings: DataFrame) -> DataFrame:
 
 
 def clean_transactions(postings: DataFrame) -> DataFrame:
-    """The clean ledger: every raw line parsed, then exact repeats removed."""
-    return drop_exact_duplicates(parse_postings(postings))
+    """The clean ledger: every raw line parsed, then exact repeats removed.
+
+    Lines are hash-partitioned on (source_file, line_no, exported_at) before
+    parsing.  Those columns pass through parsing unchanged, so rows that are
+    equal after parsing share a partition: the de-duplication needs no second
+    shuffle, and parsing runs in parallel after the one exchange whatever the
+    layout of the input files.
+    """
+    return drop_exact_duplicates(parse_postings(postings.repartition(*ROW_KEY)))
 
 
 def cleaning_summary(postings: DataFrame, clean: DataFrame | None = None) -> DataFrame:
