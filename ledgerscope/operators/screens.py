@@ -159,3 +159,27 @@ def reexport_changes(postings: DataFrame) -> DataFrame:
         )
         .where(F.size("changed_columns") > 0)
     )
+
+
+def round_amount_payments(clean: DataFrame, unit: int = 100) -> DataFrame:
+    """Postings for whole multiples of ``unit`` (at least one unit), a screen for
+    estimates and unsupported payments.  ``round_to`` is the largest power of
+    ten, from ``unit`` up, that divides the amount."""
+    priced = clean.where(F.col("amount").isNotNull() & (F.abs("amount") >= unit) & (F.pmod(F.col("amount"), F.lit(unit)) == 0))
+    powers = [unit * 10**i for i in range(0, 8)]
+    round_to = F.lit(unit)
+    for p in powers[1:]:
+        round_to = F.when(F.pmod(F.col("amount"), F.lit(p)) == 0, F.lit(p)).otherwise(round_to)
+    return priced.select(
+        "source_file", "line_no", "exported_at", "transaction_id", "vendor_id", "gl_account", "amount", "txn_date",
+        round_to.cast("bigint").alias("round_to"),
+    )
+
+
+def weekend_postings(clean: DataFrame) -> DataFrame:
+    """Postings dated on a Saturday or Sunday, when no payment run is expected."""
+    dated = clean.where(F.col("txn_date").isNotNull() & F.dayofweek("txn_date").isin(1, 7))
+    return dated.select(
+        "source_file", "line_no", "exported_at", "transaction_id", "vendor_id", "gl_account", "amount", "txn_date",
+        F.date_format("txn_date", "EEEE").alias("weekday"),
+    )

@@ -460,3 +460,13 @@ def vendor_spend_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly spend forecast per vendor for the months after the ledger ends."""
     inputs = _inputs(spark, tables_dir)
     return forecast.vendor_spend_forecast(inputs.clean, inputs.vendors)
+
+
+def round_amount_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Postings for whole multiples of 100."""
+    return screens.round_amount_payments(_inputs(spark, tables_dir).clean)
+
+
+def weekend_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Postings dated on a weekend."""
+    return screens.weekend_postings(_inputs(spark, tables_dir).clean)
