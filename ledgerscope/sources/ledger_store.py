@@ -2,26 +2,32 @@
 
 A delivery is one export file as exported at one time: the rows sharing
 (``source_file``, ``exported_at``).  Deliveries are applied in export order
-in bounded groups; each group is one Spark job that merges its rows into the
-partitions of the files it touches, the latest export of each
-(``source_file``, ``line_no``) winning.  A log of applied deliveries lets a
-stopped run resume at the first unapplied one, and because an older export
-never replaces a newer one, re-applying a delivery changes nothing.
+in bounded groups.  Each group is one Spark job that merges its rows with the
+stored rows of the files it touches, the latest export of each
+(``source_file``, ``line_no``) winning, and writes those files' merged rows
+as a new version.  The log of applied deliveries records the version, so the
+current ledger is, per file, its newest logged version; a stopped run resumes
+at the first unapplied delivery, and because an older export never replaces
+a newer one, re-applying a delivery changes nothing.  Nothing is ever
+deleted: a version that was written but never logged is simply not read.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ledgerscope.operators.standardise import CLEAN_COLUMNS, clean_transactions
+from ledgerscope.session import checkpoint_root
+from ledgerscope.sources import storage
 
-LOG_SCHEMA = "source_file string, exported_at timestamp_ntz, group_no bigint"
+LOG_SCHEMA = "source_file string, exported_at timestamp_ntz, version string"
 KEY = ("source_file", "line_no")
 
 
 class LedgerStore:
-    """Clean ledger table under ``location/ledger`` with its log under ``location/applied``."""
+    """Clean ledger versions under ``location/ledger`` and the log under ``location/applied``."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
@@ -29,24 +35,24 @@ class LedgerStore:
         self.ledger_path = f"{self.location}/ledger"
         self.log_path = f"{self.location}/applied"
 
-    def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hadoop_path)
-
     def applied(self) -> DataFrame:
-        """Deliveries already merged, with the group that applied them."""
-        if self._exists(self.log_path):
+        """Deliveries already merged, with the version that holds them."""
+        if storage.exists(self.spark, self.log_path):
             return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
         return self.spark.createDataFrame([], LOG_SCHEMA)
 
     def current(self) -> DataFrame:
         """The stored ledger: one clean row per (source_file, line_no)."""
-        if not self._exists(self.ledger_path):
-            return self.spark.createDataFrame([], clean_transactions_schema(self.spark))
-        stored = self.spark.read.schema(clean_transactions_schema(self.spark)).parquet(self.ledger_path)
-        return stored.select(*CLEAN_COLUMNS)
+        schema = clean_transactions_schema()
+        if not storage.exists(self.spark, self.ledger_path):
+            return self.spark.createDataFrame([], schema)
+        stored_schema = StructType(
+            [f for f in schema.fields if f.name != "source_file"]
+            + [StructField("version", StringType()), StructField("source_file", StringType())]
+        )
+        stored = self.spark.read.schema(stored_schema).parquet(self.ledger_path)
+        newest = self.applied().groupBy("source_file").agg(F.max("version").alias("version"))
+        return stored.join(newest, ["source_file", "version"], "left_semi").select(*CLEAN_COLUMNS)
 
     def pending(self, postings: DataFrame) -> DataFrame:
         """Deliveries in ``postings`` not yet applied, numbered in export order."""
@@ -55,7 +61,7 @@ class LedgerStore:
         order = Window.orderBy("exported_at", "source_file")
         return todo.withColumn("seq", F.row_number().over(order) - 1)
 
-    def apply(self, postings: DataFrame, deliveries_per_group: int = 64) -> int:
+    def apply(self, postings: DataFrame, deliveries_per_group: int = 256) -> int:
         """Merge every unapplied delivery of ``postings``; returns the groups applied.
 
         Only the delivery list (one row per file and export time) reaches the
@@ -63,44 +69,28 @@ class LedgerStore:
         """
         pending = self.pending(postings).withColumn("group_no", F.floor(F.col("seq") / deliveries_per_group))
         groups = [r["group_no"] for r in pending.select("group_no").distinct().orderBy("group_no").collect()]
-        start = self._next_group()
-        for offset, group in enumerate(groups):
+        for group in groups:
             batch = pending.where(F.col("group_no") == group).select("source_file", "exported_at")
-            self._merge(postings.join(F.broadcast(batch), ["source_file", "exported_at"], "left_semi"))
-            batch.withColumn("group_no", F.lit(start + offset).cast("bigint")).write.mode("append").parquet(self.log_path)
+            version = storage.version_name()
+            self._merge(postings.join(F.broadcast(batch), ["source_file", "exported_at"], "left_semi"), version)
+            batch.withColumn("version", F.lit(version)).write.mode("append").parquet(self.log_path)
         return len(groups)
 
-    def _next_group(self) -> int:
-        last = self.applied().agg(F.max("group_no")).first()[0]
-        return 0 if last is None else last + 1
-
-    def _merge(self, delivery_rows: DataFrame) -> None:
+    def _merge(self, delivery_rows: DataFrame, version: str) -> None:
         incoming = clean_transactions(delivery_rows)
         files = incoming.select("source_file").distinct()
         existing = self.current().join(files, "source_file", "left_semi")
         both = existing.unionByName(incoming)
         latest = both.groupBy(*KEY).agg(F.max_by(F.struct(*CLEAN_COLUMNS), F.col("exported_at")).alias("_row"))
         merged = latest.select("_row.*").select(*CLEAN_COLUMNS)
-        # Cut the lineage to the stored table before overwriting its partitions.
+        # Cut the lineage to the stored versions before adding a new one.
+        checkpoint_root(self.spark)
         merged = merged.checkpoint(eager=True)
-        (
-            merged.repartition("source_file")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("source_file")
-            .parquet(self.ledger_path)
-        )
+        merged.repartition("source_file").write.partitionBy("source_file").parquet(f"{self.ledger_path}/version={version}")
 
 
-def clean_transactions_schema(spark: SparkSession):
-    from pyspark.sql.types import (
-        DecimalType,
-        LongType,
-        StringType,
-        StructField,
-        StructType,
-        TimestampNTZType,
-    )
+def clean_transactions_schema() -> StructType:
+    from pyspark.sql.types import DecimalType, LongType, TimestampNTZType
 
     fields = {
         "txn_date": TimestampNTZType(),
