@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerscope.functions import first_digit, first_two_digits
@@ -147,7 +147,7 @@ def benford_first_two_digits(spark: SparkSession, clean: DataFrame) -> DataFrame
     counts = sample.groupBy("dd").agg(F.count(F.lit(1)).alias("observed_count"))
     spine = spark.range(10, 100).select(F.col("id").cast("int").alias("dd"))
     table = spine.join(F.broadcast(counts), on="dd", how="left").fillna(0, subset=["observed_count"])
-    n = F.sum("observed_count").over(_whole())
+    n = F.sum("observed_count").over(Window.partitionBy(F.lit(0)))
     with_n = table.withColumn("_n", n)
     return with_n.select(
         "dd",
@@ -156,8 +156,3 @@ def benford_first_two_digits(spark: SparkSession, clean: DataFrame) -> DataFrame
         F.col("observed_count").cast("bigint").alias("observed_count"),
     )
 
-
-def _whole():
-    from pyspark.sql import Window
-
-    return Window.partitionBy(F.lit(0))

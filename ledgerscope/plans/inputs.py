@@ -19,10 +19,18 @@ class AuditInputs:
     ledger's shuffle in particular) are computed once and reused.
     """
 
-    def __init__(self, spark: SparkSession, tables_dir: str, clean: DataFrame | None = None, materialize: bool = False):
+    def __init__(
+        self,
+        spark: SparkSession,
+        tables_dir: str,
+        clean: DataFrame | None = None,
+        vendors: DataFrame | None = None,
+        materialize: bool = False,
+    ):
         self.spark = spark
         self.tables_dir = tables_dir
         self._clean = clean
+        self._vendors = vendors
         self._materialize = materialize
 
     @cached_property
@@ -64,7 +72,7 @@ class AuditInputs:
 
     @cached_property
     def vendors(self) -> DataFrame:
-        return standardise.clean_vendors(self.vendors_raw)
+        return self._vendors if self._vendors is not None else standardise.clean_vendors(self.vendors_raw)
 
     @cached_property
     def recon_detail(self) -> DataFrame:
