@@ -37,19 +37,22 @@ def test_golden_drilldown_picks_nine(spark):
     assert digits == {9}
 
 
+def _shifted_counts(mad: float, n: int = 1_000_000) -> tuple:
+    """Benford-shaped counts with digit 1 moved to digit 2 so the MAD is about ``mad``."""
+    counts = [round(n * benford.expected_share(d)) for d in range(1, 10)]
+    k = round(mad * 9 * n / 2)
+    counts[0] += k
+    counts[1] -= k
+    return (sum(counts), *counts)
+
+
 def test_bands(spark):
-    rows = [(0.0059, "close"), (0.006, "acceptable"), (0.0119, "acceptable"), (0.012, "marginal"), (0.0149, "marginal"), (0.015, "nonconformity")]
-    # Counts of exact Benford shares shifted to reach a given MAD are hard to build;
-    # instead check the band boundaries on the statistics frame directly.
-    counts = spark.createDataFrame([(100,) + (0,) * 9], "n long, c1 long, c2 long, c3 long, c4 long, c5 long, c6 long, c7 long, c8 long, c9 long")
-    assert benford.benford_statistics(counts).collect()[0].conformity == "nonconformity"
-    for mad, label in rows:
-        band = None
-        for bound, name in benford.MAD_BANDS:
-            if mad < bound:
-                band = name
-                break
-        assert (band or "nonconformity") == label
+    cases = {0.0055: "close", 0.0065: "acceptable", 0.0115: "acceptable", 0.0125: "marginal", 0.0145: "marginal", 0.016: "nonconformity"}
+    schema = "n long, c1 long, c2 long, c3 long, c4 long, c5 long, c6 long, c7 long, c8 long, c9 long"
+    counts = spark.createDataFrame([_shifted_counts(m) for m in cases], schema)
+    got = [(r.mad, r.conformity) for r in benford.benford_statistics(counts).collect()]
+    assert [label for _, label in got] == list(cases.values())
+    assert [round(m, 4) for m, _ in got] == [round(m, 4) for m in cases]
 
 
 def test_zero_and_null_only_is_an_error(spark):
