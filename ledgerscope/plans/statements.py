@@ -1,4 +1,4 @@
-"""Reference SQL for DuckDB: independent statements of what some jobs return.
+"""DuckDB statements: independent statements of what some jobs return.
 
 Each ``sql/<job>.sql`` file states a job's result over the raw tables
 registered as views under their table names.  Tests run them in DuckDB and

@@ -1,4 +1,4 @@
-"""Each job with reference SQL returns what the SQL states, run by DuckDB on the same tables."""
+"""Each job with a SQL statement returns what the statement states, run by DuckDB on the same tables."""
 
 from __future__ import annotations
 
@@ -6,10 +6,10 @@ import os
 
 import pytest
 
-from ledgerscope.plans import jobs, reference_sql
+from ledgerscope.plans import jobs, statements
 from tests.sqlcompare import compare
 
-SQL = reference_sql.all_sql()
+SQL = statements.all_sql()
 # Jobs checked on the hand-dirtied copy of the tables as well.
 ODD_CORE = (
     "clean_transactions", "clean_vendors", "cleaning_summary", "standardise_amounts", "standardise_dates",
