@@ -41,8 +41,11 @@ def parse_date(col: Column, trimmed: bool = False) -> Column:
         iso_ok, F.make_timestamp_ntz(F.year(iso_date), F.month(iso_date), F.dayofmonth(iso_date), hh, mi, ss)
     )
 
+    # Day first needs a month in the middle; skip that attempt when it is over 12.
+    middle = _element(F.split(text, "/"), 2).cast("int")
     slash_date = F.when(
-        text.rlike(SLASH_PATTERN), F.coalesce(F.try_to_date(text, "d/M/y"), F.try_to_date(text, "M/d/y"))
+        text.rlike(SLASH_PATTERN),
+        F.coalesce(F.when(middle <= 12, F.try_to_date(text, "d/M/y")), F.try_to_date(text, "M/d/y")),
     )
     named_date = F.when(text.rlike(NAMED_PATTERN), F.try_to_date(text, "d MMM y"))
 
