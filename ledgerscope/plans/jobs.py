@@ -146,7 +146,7 @@ def build_control_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def duplicate_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows sharing vendor, invoice and amount with another row."""
-    return _inputs(spark, tables_dir).duplicate_rows
+    return _shared(spark, tables_dir).duplicate_rows
 
 
 def duplicate_payment_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
