@@ -1,12 +1,12 @@
 """Connected components over DataFrames, and the clustering jobs built on them.
 
-Components are found by minimum-label propagation with pointer jumping: each
-round a node takes the smallest label among itself and its neighbours, then
-jumps to its label's own label.  Pointer jumping halves chain lengths, so
-long chains converge in a logarithmic number of rounds.  Every round is a few
-joins and grouped minimums (reduced map-side, so a hub node is never
-gathered in one task), and the label table is checkpointed to the shared
-checkpoint folder every few rounds to keep the plan short.
+Components are found by alternating two steps that only ever rewire links
+towards smaller nodes: every node's larger neighbours, then its smaller ones,
+are linked to the smallest node it knows.  The links end up as one star per
+component, after a number of rounds that grows with the logarithm of the
+longest chain, so there is no round limit.  Every round is a grouped minimum
+(reduced map-side, so a hub node is never gathered in one task) joined back to
+the links, and is checkpointed to the shared checkpoint folder.
 
 Group links are expressed as stars (every member linked to the group's
 smallest member), never as all pairs within a group, so edges grow linearly
@@ -28,47 +28,53 @@ def star_edges(df: DataFrame, group_cols, node_col: str) -> DataFrame:
     return members.join(smallest, on=list(group_cols)).where(F.col("src") != F.col("dst")).select("src", "dst")
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64, checkpoint_every: int = 3) -> DataFrame:
+def _towards_smallest(links: DataFrame, larger: bool) -> DataFrame:
+    """Link each node's larger (or smaller) neighbours to the smallest node it knows.
+
+    ``links`` holds each link once, as (node, smaller).
+    """
+    around = links.select("node", F.col("smaller").alias("other"))
+    if larger:
+        around = around.unionByName(links.select(F.col("smaller").alias("node"), F.col("node").alias("other")))
+    least = around.groupBy("node").agg(F.least(F.col("node"), F.min("other")).alias("least"))
+    moved = around.join(least, "node")
+    if larger:
+        return moved.where(F.col("other") > F.col("node")).select(F.col("other").alias("node"), F.col("least").alias("smaller")).distinct()
+    kept = moved.select(F.col("other").alias("node"), F.col("least").alias("smaller"))
+    return kept.unionByName(least.select("node", F.col("least").alias("smaller"))).where("node != smaller").distinct()
+
+
+def component_stars(edges: DataFrame) -> DataFrame:
+    """(node, smaller): every linked node but the smallest, with the smallest node of its component.
+
+    ``edges`` has ``src`` and ``dst``; loops and links with a null end are ignored.
+    """
+    checkpoint_root(edges.sparkSession)
+    links = (
+        edges.where("src != dst")
+        .select(F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("smaller"))
+        .distinct()
+        .checkpoint()
+    )
+    state = None
+    while True:
+        digest = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("node", "smaller").cast("decimal(38,0)"))).first()
+        if digest == state or digest[0] == 0:
+            return links
+        state = digest
+        links = _towards_smallest(_towards_smallest(links, larger=True), larger=False).checkpoint()
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` (the smallest node of its component, in binary order).
 
     ``nodes`` has a ``node`` column; ``edges`` has ``src`` and ``dst``.  Edge
     endpoints missing from ``nodes`` are added.
     """
-    spark = nodes.sparkSession
-    checkpoint_root(spark)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True)
-    all_nodes = (
-        nodes.select("node").unionByName(both.select(F.col("src").alias("node"))).distinct()
-    )
-    labels = all_nodes.select("node", F.col("node").alias("label")).checkpoint(eager=True)
-    for round_no in range(1, max_rounds + 1):
-        neighbour_min = (
-            both.join(labels.withColumnRenamed("node", "src"), on="src")
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.min("label").alias("_nmin"))
-        )
-        spread = labels.join(neighbour_min, on="node", how="left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("_nmin"), F.col("label"))).alias("label")
-        )
-        jumped = (
-            spread.alias("a")
-            .join(spread.alias("b"), F.col("a.label") == F.col("b.node"), "left")
-            .select(F.col("a.node").alias("node"), F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"))
-        )
-        jumped = jumped.checkpoint(eager=True) if round_no % checkpoint_every == 0 else jumped.cache()
-        changed = (
-            jumped.alias("n")
-            .join(labels.alias("o"), F.col("n.node") == F.col("o.node"))
-            .where(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        labels.unpersist()
-        labels = jumped
-        if changed == 0:
-            return labels.select("node", F.col("label").alias("component"))
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    stars = component_stars(edges)
+    ends = stars.select("node").unionByName(stars.select(F.col("smaller").alias("node")))
+    every = nodes.select("node").unionByName(ends).distinct()
+    return every.join(stars, "node", "left").select("node", F.coalesce("smaller", "node").alias("component"))
 
 
 def component_members(components: DataFrame, id_col: str) -> DataFrame:

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -40,25 +41,24 @@ def checkpoint_root(spark: SparkSession) -> str:
     which is then registered on the session.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    current = spark.sparkContext.getCheckpointDir()
     if not configured:
-        current = spark.sparkContext.getCheckpointDir()
         if current:
             return current
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running ledgerscope jobs")
         configured = tempfile.mkdtemp(prefix="ledgerscope-")
-        spark.conf.set("spark.checkpoint.dir", configured)
-    if spark.sparkContext.getCheckpointDir() is None:
+    if current is None:
         spark.sparkContext.setCheckpointDir(configured)
     return configured
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh, uniquely named folder under the checkpoint root for one run."""
-    root = checkpoint_root(spark).rstrip("/")
-    path = f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
+    """A fresh, uniquely named folder under the checkpoint root for one run,
+    made on whichever file system the path belongs to."""
+    path = f"{checkpoint_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
     return path
 
 
@@ -69,22 +69,19 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers, once per application.
 
     Stages that run Python on executors (``mapInPandas``, keyed state) need
-    the package there.  It is zipped into the shared work folder and added
-    with ``addPyFile``; an application that already ships it (for example
-    with ``--py-files``) loses nothing.
+    the package there.  It is zipped into a temporary folder of the submitting
+    process and handed to ``addPyFile``, which serves it to the executors; an
+    application that already ships it (for example with ``--py-files``) loses
+    nothing.
     """
-    import zipfile
-    from pathlib import Path
-
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
     package = Path(__file__).resolve().parent
-    target = new_work_dir(spark, "pyfiles")
-    archive = f"{target.removeprefix('file:')}/ledgerscope.zip"
+    archive = Path(tempfile.mkdtemp(prefix="ledgerscope-pyfiles-")) / "ledgerscope.zip"
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
         for path in package.rglob("*"):
             if path.suffix in (".py", ".sql") and "__pycache__" not in path.parts:
                 zf.write(path, path.relative_to(package.parent).as_posix())
-    spark.sparkContext.addPyFile(archive)
+    spark.sparkContext.addPyFile(str(archive))
     _SHIPPED.add(app)

@@ -36,6 +36,18 @@ def test_components_match_union_find(spark):
     assert got == {n: min(m for m in nodes if expected[m] == expected[n]) for n in nodes}
 
 
+def test_long_shuffled_chain_and_one_large_cluster(spark):
+    rng = random.Random(11)
+    chain = list(range(10_000))
+    rng.shuffle(chain)
+    hub = [(20_000, n) for n in range(20_001, 24_000)]
+    edges = list(zip(chain, chain[1:])) + hub + [(5, 5), (None, 7)]
+    edge_df = spark.createDataFrame(edges, "src long, dst long")
+    got = {r.node: r.component for r in graph.connected_components(spark.range(3).select(graph.F.lit(30_000).alias("node")), edge_df).collect()}
+    expected = {n: 0 for n in chain} | {n: 20_000 for n in range(20_000, 24_000)} | {30_000: 30_000}
+    assert got == expected
+
+
 def test_star_edges_never_pair_all_members(spark):
     df = spark.createDataFrame([("g", f"V{i}") for i in range(50)], "grp string, vendor_id string")
     edges = graph.star_edges(df, ["grp"], "vendor_id")
