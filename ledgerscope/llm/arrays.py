@@ -159,7 +159,7 @@ def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
 
 
 class Runs(NamedTuple):
-    """Neighbouring windows of a row that share their least gram."""
+    """Neighbouring windows of a row that share their least gram, at one place."""
 
     rows: np.ndarray
     starts: np.ndarray  # first window's start within the row
@@ -168,28 +168,33 @@ class Runs(NamedTuple):
     contents: np.ndarray  # hash of all symbols the windows cover
 
 
-def window_runs(symbols: np.ndarray, offsets: np.ndarray, window: int, gram: int) -> Iterator[Runs]:
+def window_runs(
+    symbols: np.ndarray, offsets: np.ndarray, window: int, gram: int, values: np.ndarray | None = None
+) -> Iterator[Runs]:
     """All windows of ``window`` symbols, grouped into runs that two texts with a common passage share.
 
     A window is named after the least hash among its slices of ``gram``
     symbols, which depends on its content alone: equal windows always have the
-    same name.  A run is at most ``window`` windows long.
+    same name.  A run ends where that slice's first place changes, so no two of
+    its windows are equal.  ``values`` maps the
+    symbols to their hashes; without it they are hashes themselves.
     """
     offsets = offsets - offsets[0]
     for piece in pieces(offsets, window - 1):
         if piece.high - piece.low < window:
             continue
-        hashes = SliceHashes(symbols[piece.low : piece.high])
-        least = sliding_min(hashes.of_length(gram), window - gram + 1)
+        part = symbols[piece.low : piece.high]
+        hashes = SliceHashes(part if values is None else values[part])
+        grams = hashes.of_length(gram)
+        least = sliding_min(grams, window - gram + 1)
         sizes = np.maximum(np.diff(piece.bounds) - window + 1, 0)
         row = np.repeat(np.arange(len(sizes)), sizes)
         at = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + piece.bounds[row]
         if not len(at):
             continue
+        left = (grams[: len(least)] == least)[at]  # the next window no longer holds this least gram
         least = least[at]
-        new = np.concatenate(([True], (least[1:] != least[:-1]) | (row[1:] != row[:-1])))
-        begun = np.flatnonzero(new)
-        new[(np.arange(len(new)) - np.repeat(begun, np.diff(np.append(begun, len(new))))) % window == 0] = True
+        new = np.concatenate(([True], (least[1:] != least[:-1]) | (row[1:] != row[:-1]) | left[:-1]))
         begun = np.flatnonzero(new)
         counts = np.diff(np.append(begun, len(new)))
         starts = at[begun]
