@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerscope.llm.arrays import SliceHashes, mix, text_buffer, words_of
-from ledgerscope.llm.rows import by_size, number_texts, stored, whole_groups
+from ledgerscope.llm.rows import Texts, by_size, number_texts, stored, whole_groups
 from ledgerscope.operators.graph import component_stars
 from ledgerscope.session import ship_package
 
@@ -119,22 +119,9 @@ def _comparer(size: int, threshold: int, percent: int):
     return compare
 
 
-def near_duplicate_groups(
-    docs: DataFrame, shingle: int = 5, percent: int = 80, coordinates: int = 32, threshold: int = 13, id_col: str = "doc_id", text_col: str = "text"
-) -> DataFrame:
-    """Group texts whose sets of ``shingle``-word shingles have at least ``percent`` % of their union in common.
-
-    Returns ``id_col``, ``n_shingles`` (set size), ``component_id`` (the
-    smallest id reachable over links) and ``kept`` (the text is that smallest
-    one).  With the default threshold a link at exactly 80 % is missed with a
-    chance of about two in ten million, and closer ones far less often.
-
-    Null texts and texts without words have an empty set and no links.  Rows
-    without an id come last, rows that share an id are told apart by their
-    text's hash, and rows equal in both share one result.
-    """
-    ship_package(docs.sparkSession)
-    numbered = number_texts(docs, id_col, text_col)
+def _groups(numbered: Texts, shingle: int, percent: int, coordinates: int, threshold: int) -> DataFrame:
+    """The groups by unit; see :func:`near_duplicate_groups`."""
+    ship_package(numbered.texts.sparkSession)
     sketches = stored(numbered.texts.select("unit", "text").mapInArrow(_sketcher(shingle, coordinates), SKETCH_FIELDS), "sketches")
     classes = sketches.where("n_shingles > 0").groupBy("low", "high").agg(F.min("unit").alias("first"))
     firsts = stored(sketches.join(classes.select(F.col("first").alias("unit")), "unit", "left_semi").select("unit", "signature"), "firsts")
@@ -178,15 +165,42 @@ def near_duplicate_groups(
     )
     linked = component_stars(compared)
     of_class = classes.join(linked, classes["first"] == linked["node"], "left").select("low", "high", F.coalesce("smaller", "first").alias("component_id"))
-    result = (
+    return (
         sketches.drop("signature")
         .join(of_class, ["low", "high"], "left")
         .withColumn("component_id", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("unit")))
         .select("unit", "n_shingles", "component_id", (F.col("unit") == F.col("component_id")).alias("kept"))
     )
+
+
+def near_duplicate_groups(
+    docs: DataFrame, shingle: int = 5, percent: int = 80, coordinates: int = 32, threshold: int = 13, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """Group texts whose sets of ``shingle``-word shingles have at least ``percent`` % of their union in common.
+
+    Returns ``id_col``, ``n_shingles`` (set size), ``component_id`` (the
+    smallest id reachable over links) and ``kept`` (the text is that smallest
+    one).  With the default threshold a link at exactly 80 % is missed with a
+    chance of about two in ten million, and closer ones far less often.
+
+    Null texts and texts without words have an empty set and no links.  Rows
+    without an id come last, rows that share an id are told apart by their
+    text's hash, and rows equal in both share one result.
+    """
+    numbered = number_texts(docs, id_col, text_col)
+    result = _groups(numbered, shingle, percent, coordinates, threshold)
     return numbered.restore(result, id_col, also="component_id").select(id_col, "n_shingles", "component_id", "kept")
 
 
+def drop_near_duplicates(
+    docs: DataFrame, shingle: int = 5, percent: int = 80, coordinates: int = 32, threshold: int = 13, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """``docs`` with one row of each group of near duplicates, the one with the smallest id, and all columns."""
+    numbered = number_texts(docs, id_col, text_col)
+    kept = _groups(numbered, shingle, percent, coordinates, threshold).where("kept")
+    return numbered.rows_of(docs, kept, "left_semi", id_col, text_col)
+
+
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose three-word shingles agree to at least 85 %, with one document of each to keep."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")

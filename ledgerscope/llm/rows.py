@@ -24,12 +24,13 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
 class Texts(NamedTuple):
     """Texts by ``unit``, a number that orders them as their ids do.
 
-    ``ids`` maps units back to ids, one row per input row; None where the unit
-    is the id itself.
+    ``ids`` maps units back to ids, one row per input row, and ``keys`` has the
+    id and text hash of each unit; both are None where the unit is the id itself.
     """
 
     texts: DataFrame
     ids: DataFrame | None
+    keys: DataFrame | None = None
 
     def restore(self, result: DataFrame, id_col: str = "doc_id", also: str | None = None) -> DataFrame:
         """``result`` with ids in place of units, in ``also`` too if given."""
@@ -43,6 +44,16 @@ class Texts(NamedTuple):
         return out
 
 
+    def rows_of(self, df: DataFrame, units: DataFrame, how: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+        """Rows of ``df`` whose unit is in ``units`` (how="left_semi") or is not ("left_anti"); a unit gives one row."""
+        units = units.select(F.col("unit").alias("_unit"))
+        if self.keys is None:
+            return df.join(units, df[id_col] == F.col("_unit"), how)
+        keys = self.keys.select(F.col("unit").alias("_unit"), F.col("id").alias("_id"), "_hash")
+        same = df[id_col].cast("long").eqNullSafe(F.col("_id")) & (F.xxhash64(df[text_col].cast("string")) == F.col("_hash"))
+        return df.join(keys.join(units, "_unit", how), same).dropDuplicates(["_unit"]).drop("_unit", "_id", "_hash")
+
+
 def number_texts(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Texts:
     """Give every different (id, text) a unit number.
 
@@ -59,7 +70,7 @@ def number_texts(df: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     keys = stored(keys.withColumn("unit", F.monotonically_increasing_id()), "units")
     same = keyed["id"].eqNullSafe(keys["id"]) & (keyed["_hash"] == keys["_hash"])
     numbered = stored(keyed.join(keys, same).select("unit", keyed["id"], "text"), "texts")
-    return Texts(numbered.select("unit", "text").dropDuplicates(["unit"]), numbered.select("unit", "id"))
+    return Texts(numbered.select("unit", "text").dropDuplicates(["unit"]), numbered.select("unit", "id"), keys)
 
 
 def by_size(batches: Iterable[pa.RecordBatch], column: str, limit: int = 8_000_000) -> Iterator[pa.RecordBatch]:
