@@ -103,6 +103,8 @@ class Model(NamedTuple):
 
     def scores(self, statistics: np.ndarray) -> np.ndarray:
         """Chance of label 1: the isotonic levels, joined by straight lines so that ranks stay apart."""
+        if len(self.levels) == 1:
+            return np.full(len(statistics), self.levels[0])
         return np.interp(self.features(statistics) @ self.weights, self.knots, self.levels)
 
 

@@ -26,8 +26,8 @@ def canonical_url(url: Column) -> Column:
 
 
 def _lower_names(headers: Column) -> Column:
-    """Headers by lower-case name; of names that differ in case only, the first counts."""
-    entries = F.map_entries(F.coalesce(headers, F.create_map().cast("map<string,string>")))
+    """Headers by lower-case name; of names that differ in case only, the first in binary order counts."""
+    entries = F.array_sort(F.map_entries(F.coalesce(headers, F.create_map().cast("map<string,string>"))))
     renamed = F.transform(entries, lambda e: F.struct(F.lower(e["key"]).alias("key"), e["value"].alias("value")))
     names = F.transform(renamed, lambda e: e["key"])
     return F.map_from_entries(F.filter(renamed, lambda e, i: F.array_position(names, e["key"]) == i + 1))
@@ -66,8 +66,10 @@ def resolve_revisits(records: DataFrame, bucket: str = "day") -> DataFrame:
     far = keys.groupBy("page", "bucket").agg(F.max("answer").alias("latest")).select("page", "bucket", F.max("latest").over(before).alias("earlier"))
     sources = near.join(far, ["page", "bucket"]).select("record_id", F.coalesce("source", "earlier").getField("record_id").alias("source_id"))
 
+    # Bodies move once, to the revisits that stand for them; other records stay where they are.
     answers = rows.where(full).select(F.col("record_id").alias("source_id"), F.col("headers").alias("old"), F.col("body").alias("old_body"))
-    joined = rows.join(sources, "record_id", "left").join(answers, "source_id", "left")
+    asking = F.coalesce(F.col("status") == 304, F.lit(False))
+    joined = rows.where(asking).join(sources, "record_id", "left").join(answers, "source_id", "left")
 
     def tag(headers: str) -> Column:
         return F.regexp_replace(F.col(headers)["etag"], "^W/", "")
@@ -77,16 +79,16 @@ def resolve_revisits(records: DataFrame, bucket: str = "day") -> DataFrame:
         .when(F.col("headers")["last-modified"].isNotNull() & F.col("old")["last-modified"].isNotNull(), F.col("headers")["last-modified"] == F.col("old")["last-modified"])
         .otherwise(tag("headers").isNull() & tag("old").isNull() & F.col("headers")["last-modified"].isNull() & F.col("old")["last-modified"].isNull())
     )
-    outcome = (
-        F.when(full, "full").when(F.coalesce(F.col("status") != 304, F.lit(True)), "other").when(F.col("old_body").isNull(), "missing").when(same, "resolved").otherwise("changed")
-    )
+    outcome = F.when(F.col("old_body").isNull(), "missing").when(same, "resolved").otherwise("changed")
     news = F.map_filter("headers", lambda k, _: k.isin(*UPDATABLE))
     merged = F.map_concat(F.map_filter("old", lambda k, _: ~F.array_contains(F.map_keys(news), k)), news)
     resolved = F.col("outcome") == "resolved"
-    return joined.withColumn("outcome", outcome).select(
+    revisits = joined.withColumn("outcome", outcome).select(
         "record_id", "url", "fetched_at", "status",
         F.when(resolved, merged).otherwise(F.col("headers")).alias("headers"),
-        F.when(resolved, F.col("old_body")).otherwise(F.col("body")).alias("body"),
-        F.when(F.col("outcome") == "full", F.col("record_id")).when(resolved, F.col("source_id")).alias("source_id"),
+        F.when(resolved, F.col("old_body")).alias("body"),
+        F.when(resolved, F.col("source_id")).alias("source_id"),
         "outcome",
     )
+    others = rows.where(~asking).select(*names, F.when(full, F.col("record_id")).alias("source_id"), F.when(full, "full").otherwise("other").alias("outcome"))
+    return others.unionByName(revisits)

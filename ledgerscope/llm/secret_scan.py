@@ -30,6 +30,9 @@ CODES = np.full(256, len(ALPHABET), np.int64)
 CODES[[ord(c) for c in ALPHABET]] = np.arange(len(ALPHABET))
 STATES = len(ALPHABET) + 1
 
+# Mean log-likelihood ratio per character pair from which a string counts as random.
+LEAST_RATIO = 0.2
+
 SPANS = "array<struct<kind:string,start:int,stop:int>>"
 
 
@@ -111,7 +114,7 @@ def secrets_in(text: str, ratio: np.ndarray, least: float) -> list[tuple[int, in
     return sorted(found)
 
 
-def find_secrets(docs: DataFrame, ratio: np.ndarray, least: float = 0.5, text_col: str = "text", redact: str | None = None) -> DataFrame:
+def find_secrets(docs: DataFrame, ratio: np.ndarray, least: float = LEAST_RATIO, text_col: str = "text", redact: str | None = None) -> DataFrame:
     """``docs`` with ``secrets``, the spans of each text in code points, ordered by start and kind.
 
     ``ratio`` comes from :func:`train_ratio`; ``least`` is the mean ratio per
