@@ -48,7 +48,9 @@ def text_statistics(column: pa.Array) -> np.ndarray:
     per_byte, per_word = 1 / np.maximum(size, 1), 1 / np.maximum(count, 1)
 
     def total(flags: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        return np.diff(np.concatenate(([0], np.cumsum(flags, dtype=np.int64)))[bounds])
+        sums = np.zeros(len(flags) + 1, np.int32 if len(flags) < 1 << 31 else np.int64)
+        np.cumsum(flags, out=sums[1:])
+        return np.diff(sums[bounds])
 
     kinds = CLASSES.astype(np.uint8)[data]
     shares = [total(kinds == k, offsets) * per_byte for k in range(7)]
@@ -226,8 +228,9 @@ def train_on(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", label_c
     """A model from the texts of all labelled documents."""
     ship_package(docs.sparkSession)
     known = labels.groupBy(F.col(id_col).alias("doc_id")).agg(F.round(F.avg(label_col)).alias("label"))
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).join(known, "doc_id")
-    return train(with_statistics(rows, [F.col("label")]))
+    # Statistics of all texts are cheaper to join with the labels than the texts themselves.
+    measured = with_statistics(docs, [F.col(id_col).alias("doc_id")], text_col)
+    return train(stored(measured.join(known, "doc_id").select("statistics", "label"), "labelled"))
 
 
 def keep_good(docs: DataFrame, model: Model, least: float = 0.7, text_col: str = "text") -> DataFrame:
