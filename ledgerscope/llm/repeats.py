@@ -31,6 +31,7 @@ RUN_FIELDS = "gram long, content long, unit long, place long"
 SPAN_FIELDS = "gram long, unit long, start long, stop long"
 SLICE_FIELDS = "gram long, unit long, start long, stop long, slice binary"
 LARGE_GROUP = 1000
+BATCH_BYTES = 8_000_000  # copies within one batch are settled before the shuffle
 
 
 class Windows(NamedTuple):
@@ -74,7 +75,7 @@ def _runs(windows: Windows) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.
     """(gram, content, unit, place) of each run; place holds start and count. A covered run has content 0."""
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_size(batches, "text"):
+        for batch in by_size(batches, "text", BATCH_BYTES):
             units = batch["unit"].to_numpy()
             symbols, values, offsets = windows.symbols(batch["text"])
             found = list(window_runs(symbols, offsets, windows.size, windows.gram, values))
@@ -158,7 +159,7 @@ def _slices(windows: Windows) -> Callable[[Iterable[pa.RecordBatch]], Iterator[p
     """The symbols of each asked run; runs of large groups as single windows under their own hash."""
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_size(batches, "text"):
+        for batch in by_size(batches, "text", BATCH_BYTES):
             symbols, values, offsets = windows.symbols(batch["text"])
             asked = batch["asked"]
             row = np.repeat(np.arange(batch.num_rows), np.diff(asked.offsets.to_numpy()))

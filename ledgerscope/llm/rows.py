@@ -73,7 +73,7 @@ def number_texts(df: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     return Texts(numbered.select("unit", "text").dropDuplicates(["unit"]), numbered.select("unit", "id"), keys)
 
 
-def by_size(batches: Iterable[pa.RecordBatch], column: str, limit: int = 3_000_000) -> Iterator[pa.RecordBatch]:
+def by_size(batches: Iterable[pa.RecordBatch], column: str, limit: int = 1_000_000) -> Iterator[pa.RecordBatch]:
     """The rows in batches whose texts take about ``limit`` bytes, or one longer text."""
     for batch in batches:
         ends = np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False).astype(np.int64))
