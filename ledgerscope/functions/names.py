@@ -17,8 +17,13 @@ def title_case(col: Column) -> Column:
     Every other letter is lower-cased and other characters are unchanged, so
     ``o'brien-smith LLP`` becomes ``O'Brien-Smith Llp`` and ``3m co`` ``3M Co``.
     """
-    pieces = F.split(F.lower(col), WORD_START)
-    capitalised = F.transform(pieces, lambda p: F.concat(F.upper(F.substring(p, 1, 1)), F.substring(p, 2, 1 << 30)))
+    # Split before changing case: lower-casing a dotted capital I adds a mark
+    # that is no letter, and the upper case of a sharp s is two letters.
+    def capital(piece: Column) -> Column:
+        first, rest = F.upper(F.substring(piece, 1, 1)), F.translate(F.substring(piece, 2, 1 << 30), "\u0130", "i")
+        return F.concat(F.substring(first, 1, 1), F.lower(F.substring(first, 2, 2)), F.lower(rest))
+
+    capitalised = F.transform(F.split(col, WORD_START), capital)
     return F.when(col.isNotNull(), F.array_join(capitalised, ""))
 
 

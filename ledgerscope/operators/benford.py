@@ -44,7 +44,7 @@ def digit_counts(clean: DataFrame, group_cols=()) -> DataFrame:
 
 
 def _require_sample(n):
-    return F.when(n > 0, n).otherwise(F.raise_error(F.lit("Benford analysis requires at least one non-zero amount")))
+    return F.when(n > 0, n).otherwise(F.raise_error(F.lit("no amount to test: check that amounts were read and that the selection has postings")))
 
 
 def benford_statistics(counts: DataFrame, group_cols=(), require_sample: bool = True) -> DataFrame:

@@ -124,17 +124,19 @@ def read_control_totals_strict(control: DataFrame) -> DataFrame:
     """Control totals typed strictly: account text as is, total as decimal(18,2).
 
     Evaluation fails with an error, instead of returning rows, when a total is
-    not plain decimal text with at most two places or an account repeats.
+    not plain decimal text with at most two places, does not fit the type, or an
+    account repeats.
     """
     per_account = control.groupBy("gl_account").agg(
         F.count(F.lit(1)).alias("_n"),
         F.first("control_total").alias("control_total"),
         F.count_if(~F.col("control_total").rlike(CONTROL_TOTAL_PATTERN) | F.col("control_total").isNull()).alias("_bad"),
     )
+    typed = F.col("control_total").try_cast("decimal(18,2)")
     total = (
         F.when(F.col("_n") > 1, F.raise_error(F.concat(F.lit("control account repeats: "), F.col("gl_account"))))
         .when(F.col("_bad") > 0, F.raise_error(F.concat(F.lit("control total is not a number: "), F.col("gl_account"))))
-        .otherwise(F.col("control_total").try_cast("decimal(18,2)"))
+        .otherwise(F.coalesce(typed, F.raise_error(F.concat(F.lit("control total is too large: "), F.col("gl_account")))))
     )
     return per_account.select("gl_account", total.cast("decimal(18,2)").alias("control_total"))
 

@@ -15,11 +15,12 @@ LEDGER = "transaction_id string, vendor_id string, txn_date timestamp_ntz, amoun
 D1, D2, D3 = dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2), dt.datetime(2024, 1, 3)
 
 
-def test_completeness_flags_missing(spark):
-    df = spark.createDataFrame([("T1", "V1", D1, Decimal(10)), ("T2", None, D2, Decimal(20))], LEDGER)
-    result = controls.check_completeness(df)
-    assert result.passed() is False
-    assert result.count() == 1
+def test_completeness_fails_on_any_unreadable_critical_field(spark):
+    whole = spark.createDataFrame([(f"P{i}", "V7", D3, Decimal(i)) for i in range(4)], LEDGER)
+    undated = spark.createDataFrame([("P8", "V7", None, Decimal(3)), ("P9", "V8", D1, None)], LEDGER)
+    assert controls.check_completeness(whole).passed() is True
+    both = controls.check_completeness(whole.union(undated))
+    assert both.passed() is False and {r.transaction_id for r in both.rows.collect()} == {"P8", "P9"}
 
 
 def test_completeness_counts_row_once_and_blank_ids_present(spark):
@@ -35,9 +36,10 @@ def test_completeness_profile(spark):
     assert {r.completeness_pct for r in controls.completeness_profile(empty).collect()} == {None}
 
 
-def test_uniqueness_flags_every_member(spark):
-    df = spark.createDataFrame([("T1", "V1", D1, Decimal(10)), ("T1", "V1", D3, Decimal(11)), ("T2", "V1", D1, Decimal(1))], LEDGER)
-    assert controls.check_uniqueness(df).count() == 2
+def test_every_posting_of_a_reused_id_is_listed(spark):
+    rows = [("P5", f"V{i}", D2, Decimal(i)) for i in range(3)] + [("P6", "V0", D2, Decimal(0)), ("P7", "V0", D2, Decimal(0))]
+    flagged = controls.check_uniqueness(spark.createDataFrame(rows, LEDGER)).rows.collect()
+    assert sorted((r.transaction_id, r.vendor_id) for r in flagged) == [("P5", "V0"), ("P5", "V1"), ("P5", "V2")]
 
 
 def test_uniqueness_ignores_null_and_is_case_sensitive(spark):
@@ -47,10 +49,11 @@ def test_uniqueness_ignores_null_and_is_case_sensitive(spark):
     assert sorted(r.transaction_id for r in flagged.collect()) == ["", ""]
 
 
-def test_referential_integrity(spark):
-    df = spark.createDataFrame([("T1", "V1", D1, Decimal(10)), ("T2", "V9", D1, Decimal(10))], LEDGER)
-    master = spark.createDataFrame([("V1", "Acme")], "vendor_id string, vendor_name string")
-    assert controls.check_referential_integrity(df, master).count() == 1
+def test_postings_to_a_listed_vendor_are_no_orphans_however_often_it_is_listed(spark):
+    df = spark.createDataFrame([("P1", "V3", D2, Decimal(4)), ("P2", "V3", D3, Decimal(5))], LEDGER)
+    master = spark.createDataFrame([("V3", "Birch"), ("V3", "Birch Ltd"), ("V4", "Elm")], "vendor_id string, vendor_name string")
+    assert controls.check_referential_integrity(df, master).passed() is True
+    assert controls.check_referential_integrity(df, master.limit(0)).count() == 2
 
 
 def test_referential_integrity_edges(spark):
@@ -66,10 +69,15 @@ def _recon(spark, ledger_rows, control_rows, tolerance="0.01"):
     return {r.gl_account: r for r in controls.reconcile(ledger, control, tolerance).collect()}
 
 
-def test_reconciliation_detects_variance(spark):
-    detail = _recon(spark, [("6000", Decimal(100)), ("6000", Decimal(50))], [("6000", "200")])
-    assert detail["6000"].variance == Decimal("-50.00")
-    assert detail["6000"].reconciled is False
+def test_variance_is_ledger_less_control(spark):
+    detail = _recon(spark, [("7100", Decimal("12.34")), ("7100", Decimal("-2.00")), ("7200", Decimal(9))], [("7100", "10.30"), ("7200", "9")])
+    assert (detail["7100"].variance, detail["7100"].reconciled) == (Decimal("0.04"), False)
+    assert (detail["7200"].variance, detail["7200"].reconciled) == (Decimal("0.00"), True)
+
+
+def test_a_control_total_beyond_the_type_is_an_error(spark):
+    with pytest.raises(PySparkException, match="too large"):
+        _recon(spark, [("7100", Decimal(1))], [("7100", "9" * 17 + ".00")])
 
 
 def test_reconciliation_tolerance_is_inclusive(spark):
