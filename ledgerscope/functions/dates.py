@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -52,6 +54,25 @@ def parse_date(col: Column, trimmed: bool = False) -> Column:
     return F.coalesce(iso_ts, slash_date.cast("timestamp_ntz"), named_date.cast("timestamp_ntz"))
 
 
+def parse_date_shapes(text: Column, shapes: tuple[str, ...]) -> Column:
+    """Trimmed text read by the first of ``shapes`` that names a real date, as ``timestamp_ntz``.
+
+    Shapes are made of ``d`` and ``M`` (one or two digits), ``MMM`` (English
+    month), ``yy`` (exactly two digits, 2000 to 2099), ``yyyy`` and separators.
+    """
+    fields = {"yyyy": "[0-9]{4}", "yy": "[0-9]{2}", "MMM": "[A-Za-z]{3}", "M": "[0-9]{1,2}", "d": "[0-9]{1,2}"}
+    attempts = [F.lit(None).cast("date")]
+    for shape in shapes:
+        parts = re.findall(r"[A-Za-z]+|[^A-Za-z]+", shape)
+        unknown = [p for p in parts if p[0].isalpha() and p not in fields]
+        if unknown:
+            raise ValueError(f"date shape {shape!r} holds {unknown[0]!r}; use d, M, MMM, yy or yyyy")
+        pattern = "".join(fields.get(p) or re.escape(p) for p in parts)
+        form = "".join("y" if p == "yyyy" else p for p in parts)
+        attempts.append(F.when(text.rlike(f"^{pattern}$"), F.try_to_date(text, form)))
+    return F.coalesce(*attempts).cast("timestamp_ntz")
+
+
 def date_text(ts: Column, style: Column | int) -> Column:
     """Render a timestamp's date in one of four export styles.
 

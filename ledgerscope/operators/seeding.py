@@ -52,23 +52,25 @@ def inject_defects(clean: DataFrame) -> DataFrame:
         .when(~protected & (_mod(83) == 8), F.lit("9500.00").cast("decimal(18,2)"))
         .otherwise(F.col("amount"))
     )
-    base = keyed.withColumn("vendor_id", vendor).withColumn("invoice_number", invoice)
-    base = base.withColumn("txn_date", txn_date).withColumn("amount", amount)
-    reposts = base.where(~protected & (_mod(67) == 1)).select(
-        *[
-            F.regexp_replace("transaction_id", "^T", "R").alias(c)
-            if c == "transaction_id"
-            else (F.col("txn_date") + F.make_interval(days=_mod(4))).cast("timestamp_ntz").alias(c)
-            if c == "txn_date"
-            else F.col(c)
-            for c in CLEAN_COLUMNS
-        ]
+    fields = {"vendor_id": vendor, "invoice_number": invoice, "txn_date": txn_date, "amount": amount}
+    base = keyed.select(*[fields.get(c, F.col(c)).alias(c) for c in CLEAN_COLUMNS], "_k", protected.alias("_protected"))
+
+    def row(**changed):
+        return F.struct(*[changed.get(c, F.col(c)).alias(c) for c in CLEAN_COLUMNS])
+
+    repost = row(
+        transaction_id=F.regexp_replace("transaction_id", "^T", "R"),
+        txn_date=(F.col("txn_date") + F.make_interval(days=_mod(4))).cast("timestamp_ntz"),
     )
-    reused = base.where(~protected & (_mod(211) == 2) & F.col("amount").isNotNull()).select(
-        *[(F.col("amount") + 1).cast("decimal(18,2)").alias(c) if c == "amount" else F.col(c) for c in CLEAN_COLUMNS]
+    reused = row(amount=(F.col("amount") + 1).cast("decimal(18,2)"))
+    # One pass: each row becomes itself and the copies its key asks for.
+    rows = F.array(
+        row(),
+        F.when(~F.col("_protected") & (_mod(67) == 1), repost),
+        F.when(~F.col("_protected") & (_mod(211) == 2) & F.col("amount").isNotNull(), reused),
+        F.when(_mod(307) == 3, row()),
     )
-    copies = base.where(_mod(307) == 3).select(*CLEAN_COLUMNS)
-    return base.select(*CLEAN_COLUMNS).unionByName(reposts).unionByName(reused).unionByName(copies)
+    return base.select(F.inline(F.array_compact(rows)))
 
 
 def render_dirty_export(clean: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerscope.functions import clean_name, parse_amount, parse_date, strip_ws
+from ledgerscope.functions.dates import parse_date_shapes
 
 CLEAN_COLUMNS = (
     "transaction_id",
@@ -69,49 +70,33 @@ def drop_exact_duplicates(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def parse_postings(postings: DataFrame) -> DataFrame:
+def parse_postings(postings: DataFrame, columns: tuple[str, ...] = CLEAN_COLUMNS) -> DataFrame:
     """Type one raw line per row: parsed amount and date, trimmed IDs.
 
-    Invoice, currency, account, description and position columns pass through
-    untouched; unparseable values become NULL rather than dropping the row.
-    Texts are trimmed in their own projection so each is stripped once per row.
+    Other columns pass through untouched; unparseable values become NULL rather
+    than dropping the row.  ``columns`` names the fields to keep, so that a job
+    parses and shuffles only what it reads.  Texts are trimmed in their own
+    projection so each is stripped once per row.
     """
+    parsers = {"txn_date": parse_date, "amount": parse_amount}
+    trimmed = ("transaction_id", "vendor_id")
     stripped = postings.select(
-        strip_ws(F.col("transaction_id")).alias("transaction_id"),
-        strip_ws(F.col("vendor_id")).alias("vendor_id"),
-        "invoice_number",
-        strip_ws(F.col("txn_date")).alias("_date_text"),
-        strip_ws(F.col("amount")).alias("_amount_text"),
-        "currency",
-        "gl_account",
-        "description",
-        "source_file",
-        "line_no",
-        "exported_at",
-    )
-    # The parsed fields come out of a one-row generator: filters on them then
-    # stay above it instead of being pushed down with the parsers inlined,
-    # which would parse every line twice (once to filter, once to project).
-    parsed = F.struct(
-        parse_date(F.col("_date_text"), trimmed=True).alias("txn_date"),
-        parse_amount(F.col("_amount_text"), trimmed=True).alias("amount"),
-    )
-    return stripped.select("*", F.inline(F.array(parsed))).select(
-        "transaction_id",
-        "vendor_id",
-        "invoice_number",
-        "txn_date",
-        "amount",
-        "currency",
-        "gl_account",
-        "description",
-        "source_file",
-        F.col("line_no").cast("bigint").alias("line_no"),
-        F.col("exported_at").cast("timestamp_ntz").alias("exported_at"),
+        *[
+            strip_ws(F.col(c)).alias(f"_{c}_text") if c in parsers else strip_ws(F.col(c)).alias(c) if c in trimmed else F.col(c)
+            for c in columns
+        ]
     )
+    parsed = [parse(F.col(f"_{c}_text"), trimmed=True).alias(c) for c, parse in parsers.items() if c in columns]
+    if parsed:
+        # The parsed fields come out of a one-row generator: filters on them then
+        # stay above it instead of being pushed down with the parsers inlined,
+        # which would parse every line twice (once to filter, once to project).
+        stripped = stripped.select("*", F.inline(F.array(F.struct(*parsed))))
+    types = {"line_no": "bigint", "exported_at": "timestamp_ntz"}
+    return stripped.select(*[F.col(c).cast(types[c]).alias(c) if c in types else F.col(c) for c in columns])
 
 
-def clean_transactions(postings: DataFrame) -> DataFrame:
+def clean_transactions(postings: DataFrame, columns: tuple[str, ...] = CLEAN_COLUMNS) -> DataFrame:
     """The clean ledger: every raw line parsed, then exact repeats removed.
 
     Lines are hash-partitioned on (source_file, line_no, exported_at) before
@@ -119,8 +104,45 @@ def clean_transactions(postings: DataFrame) -> DataFrame:
     equal after parsing share a partition: the de-duplication needs no second
     shuffle, and parsing runs in parallel after the one exchange whatever the
     layout of the input files.
+
+    ``columns`` narrows the result; the three position columns are always kept.
+    Lines with the same position are copies of each other, so the narrow ledger
+    has the same rows as the full one.
     """
-    return drop_exact_duplicates(parse_postings(postings.repartition(*ROW_KEY)))
+    kept = tuple(dict.fromkeys((*columns, *ROW_KEY)))
+    return drop_exact_duplicates(parse_postings(postings.repartition(*ROW_KEY), kept))
+
+
+def latest_export(clean: DataFrame) -> DataFrame:
+    """The ledger as it stands now: per (source_file, line_no), the row of its latest export.
+
+    A grouped ``max_by`` reduces each line's exports before the shuffle.
+    """
+    latest = clean.groupBy("source_file", "line_no").agg(
+        F.max_by(F.struct(*clean.columns), F.col("exported_at")).alias("_row")
+    )
+    return latest.select("_row.*")
+
+
+def parse_settings_impact(postings: DataFrame, date_shapes: tuple[str, ...] = (), money_scale: int = 2) -> DataFrame:
+    """Ledger lines whose date or amount changes when read with the caller's settings.
+
+    ``date_shapes`` (such as ``d/M/yy``) are tried after the default ones, and
+    amounts are rounded to ``money_scale`` places.  Each line is read both ways
+    in one pass.  Settings equal to the defaults give no rows.
+    """
+    lines = postings.select(*ROW_KEY, strip_ws(F.col("txn_date")).alias("_date"), strip_ws(F.col("amount")).alias("_amount")).distinct()
+    usual = parse_date(F.col("_date"), trimmed=True)
+    readings = F.struct(
+        usual.alias("default_date"),
+        F.coalesce(usual, parse_date_shapes(F.col("_date"), date_shapes)).alias("new_date"),
+        parse_amount(F.col("_amount"), trimmed=True).alias("default_amount"),
+        parse_amount(F.col("_amount"), precision=16 + money_scale, scale=money_scale, trimmed=True).alias("new_amount"),
+    )
+    # Out of a generator, so that the filter below does not parse every text again.
+    read = lines.select(*ROW_KEY, F.inline(F.array(readings)))
+    same = F.col("default_date").eqNullSafe(F.col("new_date")) & F.col("default_amount").eqNullSafe(F.col("new_amount"))
+    return read.where(~same)
 
 
 def cleaning_summary(postings: DataFrame, clean: DataFrame | None = None) -> DataFrame:

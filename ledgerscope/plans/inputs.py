@@ -16,13 +16,14 @@ class AuditInputs:
 
     Everything is lazy: an attribute is a logical plan, and a job that uses
     several of them is one Spark plan in which identical sub-plans (the clean
-    ledger's shuffle in particular) are computed once and reused.
+    ledger's shuffle in particular) are computed once and reused.  Any attribute
+    can be assigned before its first use, for inputs that are not stored tables.
     """
 
     def __init__(
         self,
         spark: SparkSession,
-        tables_dir: str,
+        tables_dir: str | None,
         clean: DataFrame | None = None,
         vendors: DataFrame | None = None,
         materialize: bool = False,
@@ -33,6 +34,12 @@ class AuditInputs:
         self._vendors = vendors
         self._materialize = materialize
 
+    def over(self, clean: DataFrame, vendors: DataFrame) -> AuditInputs:
+        """The same raw inputs with a stored clean ledger and vendor master."""
+        stored = AuditInputs(self.spark, self.tables_dir, clean=clean, vendors=vendors)
+        stored.control_raw = self.control_raw
+        return stored
+
     @cached_property
     def postings(self) -> DataFrame:
         return tables.read_postings(self.spark, self.tables_dir)
@@ -70,13 +77,32 @@ class AuditInputs:
             clean = clean.checkpoint(eager=True)
         return clean
 
+    def ledger(self, *columns: str) -> DataFrame:
+        """The clean ledger with only ``columns`` (and each line's position) parsed and shuffled."""
+        if self._clean is not None or self._materialize:
+            return self.clean
+        return standardise.clean_transactions(self.postings, columns)
+
+    @cached_property
+    def current(self) -> DataFrame:
+        """The clean ledger with only the latest export of every line."""
+        return standardise.latest_export(self.clean)
+
+    @cached_property
+    def posting_entries(self) -> DataFrame:
+        return tables.read_posting_entries(self.spark, self.tables_dir)
+
+    @cached_property
+    def bank_history(self) -> DataFrame:
+        return tables.read_vendor_bank_history(self.spark, self.tables_dir)
+
     @cached_property
     def vendors(self) -> DataFrame:
         return self._vendors if self._vendors is not None else standardise.clean_vendors(self.vendors_raw)
 
     @cached_property
     def recon_detail(self) -> DataFrame:
-        return controls.reconcile(self.clean, self.control_raw)
+        return controls.reconcile(self.ledger("gl_account", "amount"), self.control_raw)
 
     @cached_property
     def breaks(self) -> DataFrame:
@@ -92,7 +118,7 @@ class AuditInputs:
 
     @cached_property
     def benford(self) -> DataFrame:
-        return benford.benford_summary(self.clean)
+        return benford.benford_summary(self.ledger("amount"))
 
     @cached_property
     def kpis(self) -> DataFrame:

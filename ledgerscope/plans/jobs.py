@@ -15,18 +15,22 @@ from ledgerscope.operators import (
     approx,
     benford,
     controls,
+    deliveries,
     forecast,
     graph,
     learning,
+    payments,
     reports,
     review,
+    sampling,
     screens,
     seeding,
+    segregation,
     standardise,
 )
 from ledgerscope.plans.inputs import AuditInputs
 from ledgerscope.plans import audit
-from ledgerscope.session import new_work_dir
+from ledgerscope.session import checkpoint_root, new_work_dir
 from ledgerscope.sources import exports, sinks
 from ledgerscope.sources.ledger_store import LedgerStore
 
@@ -107,7 +111,7 @@ def read_control_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def completeness_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Percentage of populated values per critical ledger column."""
-    return controls.completeness_profile(_inputs(spark, tables_dir).clean)
+    return controls.completeness_profile(_inputs(spark, tables_dir).ledger(*controls.CRITICAL))
 
 
 def check_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -138,7 +142,7 @@ def reconciliation_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def build_control_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-account totals of the ledger, kept for a later tie-out."""
-    return controls.build_control_totals(_inputs(spark, tables_dir).clean)
+    return controls.build_control_totals(_inputs(spark, tables_dir).ledger("gl_account", "amount"))
 
 
 # Screens --------------------------------------------------------------------
@@ -151,7 +155,7 @@ def duplicate_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def duplicate_payment_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten most repeated vendor, invoice and amount groups."""
-    return screens.duplicate_payment_groups(_inputs(spark, tables_dir).clean)
+    return screens.duplicate_payment_groups(_inputs(spark, tables_dir).ledger("vendor_id", "invoice_number", "amount"))
 
 
 def near_duplicate_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -176,7 +180,7 @@ def tag_first_digit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def benford_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Observed against expected first-digit frequencies, nine rows."""
-    return benford.benford_table(_inputs(spark, tables_dir).clean)
+    return benford.benford_table(_inputs(spark, tables_dir).ledger("amount"))
 
 
 def benford_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -191,17 +195,17 @@ def benford_drilldown(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def benford_by_account(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benford test statistics per GL account."""
-    return benford.benford_by_group(_inputs(spark, tables_dir).clean, ["gl_account"])
+    return benford.benford_by_group(_inputs(spark, tables_dir).ledger("gl_account", "amount"), ["gl_account"])
 
 
 def benford_by_vendor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benford test statistics per vendor with at least 300 sample rows."""
-    return benford.benford_by_group(_inputs(spark, tables_dir).clean, ["vendor_id"], min_n=300)
+    return benford.benford_by_group(_inputs(spark, tables_dir).ledger("vendor_id", "amount"), ["vendor_id"], min_n=300)
 
 
 def benford_first_two_digits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First-two-digit Benford table of amounts of ten or more."""
-    return benford.benford_first_two_digits(spark, _inputs(spark, tables_dir).clean)
+    return benford.benford_first_two_digits(spark, _inputs(spark, tables_dir).ledger("amount"))
 
 
 # Analyst queries --------------------------------------------------------------
@@ -210,22 +214,22 @@ def benford_first_two_digits(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_vendor_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top twenty vendor names by spend."""
     inputs = _inputs(spark, tables_dir)
-    return analytics.top_vendor_spend(inputs.clean, inputs.vendors)
+    return analytics.top_vendor_spend(inputs.ledger("vendor_id", "amount"), inputs.vendors)
 
 
 def monthly_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Spend per calendar month."""
-    return analytics.monthly_spend(_inputs(spark, tables_dir).clean)
+    return analytics.monthly_spend(_inputs(spark, tables_dir).ledger("txn_date", "amount"))
 
 
 def monthly_spend_by_account(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Spend and postings per month and GL account."""
-    return analytics.monthly_spend_by_account(_inputs(spark, tables_dir).clean)
+    return analytics.monthly_spend_by_account(_inputs(spark, tables_dir).ledger("txn_date", "gl_account", "amount"))
 
 
 def account_running_total(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Spend per GL account with a running total in account order."""
-    return analytics.account_running_total(_inputs(spark, tables_dir).clean)
+    return analytics.account_running_total(_inputs(spark, tables_dir).ledger("gl_account", "amount"))
 
 
 def orphan_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -237,7 +241,7 @@ def orphan_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
 def category_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Spend, postings and vendors per vendor category."""
     inputs = _inputs(spark, tables_dir)
-    return analytics.category_spend(inputs.clean, inputs.vendors)
+    return analytics.category_spend(inputs.ledger("vendor_id", "amount"), inputs.vendors)
 
 
 def vendor_name_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -378,17 +382,17 @@ def incremental_ledger_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_distinct_vendors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct vendors paid per month."""
-    return approx.approx_distinct_vendors(_inputs(spark, tables_dir).clean)
+    return approx.approx_distinct_vendors(_inputs(spark, tables_dir).ledger("txn_date", "vendor_id"))
 
 
 def approx_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated median, 90th and 99th percentile of amounts per account."""
-    return approx.approx_amount_quantiles(_inputs(spark, tables_dir).clean)
+    return approx.approx_amount_quantiles(_inputs(spark, tables_dir).ledger("gl_account", "amount"))
 
 
 def approx_heavy_vendors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vendors holding at least one percent of ledger rows."""
-    return approx.approx_heavy_vendors(_inputs(spark, tables_dir).clean)
+    return approx.approx_heavy_vendors(_inputs(spark, tables_dir).ledger("vendor_id"))
 
 
 # Control testing --------------------------------------------------------------------
@@ -470,3 +474,73 @@ def round_amount_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
 def weekend_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Postings dated on a weekend."""
     return screens.weekend_postings(_inputs(spark, tables_dir).clean)
+
+
+# Payments and duties ----------------------------------------------------------------
+
+
+def split_invoice_screen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vendor days whose postings each stay just below the approval threshold but exceed it together."""
+    return payments.split_invoices(_inputs(spark, tables_dir).current)
+
+
+def vendor_bank_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Changed vendor bank accounts followed by large payments."""
+    inputs = _inputs(spark, tables_dir)
+    return payments.vendor_bank_changes(inputs.current, inputs.bank_history)
+
+
+def overpayment_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What can be claimed back from vendors for confirmed duplicate payments."""
+    inputs = _inputs(spark, tables_dir)
+    return payments.overpayment_claims(inputs.current, inputs.vendors, review.latest_review_outcomes(inputs.reviews))
+
+
+def monetary_unit_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The auditor's sample of ledger lines, in proportion to amount."""
+    checkpoint_root(spark)
+    return sampling.monetary_unit_sample(_inputs(spark, tables_dir).current.checkpoint(eager=True))
+
+
+def approval_segregation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exported postings approved by a person who raised them."""
+    inputs = _inputs(spark, tables_dir)
+    return segregation.approval_segregation(exports.read_exports(inputs.export_files), inputs.posting_entries).rows
+
+
+def vendor_maintenance_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Postings raised by the person who last recorded the vendor's bank details."""
+    inputs = _inputs(spark, tables_dir)
+    ledger = inputs.ledger("transaction_id", "vendor_id")
+    return segregation.vendor_maintenance_conflicts(ledger, inputs.posting_entries, inputs.bank_history).rows
+
+
+# Deliveries over time ---------------------------------------------------------------
+
+
+def completeness_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Verdict per delivery; rows are stored as accepted or quarantined."""
+    inputs = _shared(spark, tables_dir)
+    gate = deliveries.completeness_gate(inputs.clean)
+    deliveries.route_deliveries(inputs.clean, gate, f"{new_work_dir(spark, 'gate')}/deliveries")
+    return gate
+
+
+def audit_kpi_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The headline measures at the end of each export month."""
+    inputs = _inputs(spark, tables_dir)
+    checkpoint_root(spark)
+    ledger = inputs.ledger("transaction_id", "vendor_id", "invoice_number", "txn_date", "amount")
+    return deliveries.kpi_history(deliveries.line_events(ledger).checkpoint(eager=True), inputs.vendors)
+
+
+def parse_settings_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ledger lines that read differently with two-digit years and four-place amounts."""
+    return standardise.parse_settings_impact(_inputs(spark, tables_dir).postings, date_shapes=("d/M/yy",), money_scale=4)
+
+
+def audit_export_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole audit from delivered files; returns its KPI row."""
+    inputs = _inputs(spark, tables_dir)
+    location = new_work_dir(spark, "file-audit")
+    return audit.audit_files(spark, inputs.export_files, inputs.vendors_raw, inputs.control_raw, location).kpis

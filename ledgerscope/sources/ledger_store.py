@@ -1,29 +1,26 @@
 """A stored clean ledger kept current by upserting export deliveries.
 
 A delivery is one export file as exported at one time: the rows sharing
-(``source_file``, ``exported_at``).  Deliveries are applied in export order
-in bounded groups.  Each group is one Spark job that merges its rows with the
-stored rows of the files it touches, the latest export of each
-(``source_file``, ``line_no``) winning, and writes those files' merged rows
-as a new version.  The log of applied deliveries records the version, so the
-current ledger is, per file, its newest logged version; a stopped run resumes
-at the first unapplied delivery, and because an older export never replaces
-a newer one, re-applying a delivery changes nothing.  Nothing is ever
-deleted: a version that was written but never logged is simply not read.
+(``source_file``, ``exported_at``).  Applying deliveries cleans their rows in
+one pass and appends them as a new version; reading the ledger keeps each
+line's latest export.  No stored row is rewritten, so an upsert costs what its
+own rows cost, whatever the size of the ledger or of one file in it, and the
+order of arrival does not matter.  A version counts only once it is logged: a
+stopped run leaves nothing behind that readers see, and its deliveries are
+applied by the next run.  Nothing is ever deleted.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from ledgerscope.operators.standardise import CLEAN_COLUMNS, clean_transactions
-from ledgerscope.session import checkpoint_root
+from ledgerscope.operators.standardise import CLEAN_COLUMNS, clean_transactions, latest_export
 from ledgerscope.sources import storage
 
 LOG_SCHEMA = "source_file string, exported_at timestamp_ntz, version string"
-KEY = ("source_file", "line_no")
+DELIVERY = ("source_file", "exported_at")
 
 
 class LedgerStore:
@@ -46,47 +43,23 @@ class LedgerStore:
         schema = clean_transactions_schema()
         if not storage.exists(self.spark, self.ledger_path):
             return self.spark.createDataFrame([], schema)
-        stored_schema = StructType(
-            [f for f in schema.fields if f.name != "source_file"]
-            + [StructField("version", StringType()), StructField("source_file", StringType())]
-        )
-        stored = self.spark.read.schema(stored_schema).parquet(self.ledger_path)
-        newest = self.applied().groupBy("source_file").agg(F.max("version").alias("version"))
-        return stored.join(newest, ["source_file", "version"], "left_semi").select(*CLEAN_COLUMNS)
+        stored = self.spark.read.schema(StructType([*schema.fields, StructField("version", StringType())])).parquet(self.ledger_path)
+        logged = self.applied().select("version").distinct()
+        return latest_export(stored.join(logged, "version", "left_semi").select(*CLEAN_COLUMNS))
 
-    def pending(self, postings: DataFrame) -> DataFrame:
-        """Deliveries in ``postings`` not yet applied, numbered in export order."""
-        deliveries = postings.select("source_file", "exported_at").distinct()
-        todo = deliveries.join(self.applied().select("source_file", "exported_at"), ["source_file", "exported_at"], "left_anti")
-        order = Window.orderBy("exported_at", "source_file")
-        return todo.withColumn("seq", F.row_number().over(order) - 1)
-
-    def apply(self, postings: DataFrame, deliveries_per_group: int = 256) -> int:
-        """Merge every unapplied delivery of ``postings``; returns the groups applied.
-
-        Only the delivery list (one row per file and export time) reaches the
-        driver; ledger rows stay on the executors.
-        """
-        pending = self.pending(postings).withColumn("group_no", F.floor(F.col("seq") / deliveries_per_group))
-        groups = [r["group_no"] for r in pending.select("group_no").distinct().orderBy("group_no").collect()]
-        for group in groups:
-            batch = pending.where(F.col("group_no") == group).select("source_file", "exported_at")
-            version = storage.version_name()
-            self._merge(postings.join(F.broadcast(batch), ["source_file", "exported_at"], "left_semi"), version)
-            batch.withColumn("version", F.lit(version)).write.mode("append").parquet(self.log_path)
-        return len(groups)
-
-    def _merge(self, delivery_rows: DataFrame, version: str) -> None:
-        incoming = clean_transactions(delivery_rows)
-        files = incoming.select("source_file").distinct()
-        existing = self.current().join(files, "source_file", "left_semi")
-        both = existing.unionByName(incoming)
-        latest = both.groupBy(*KEY).agg(F.max_by(F.struct(*CLEAN_COLUMNS), F.col("exported_at")).alias("_row"))
-        merged = latest.select("_row.*").select(*CLEAN_COLUMNS)
-        # Cut the lineage to the stored versions before adding a new one.
-        checkpoint_root(self.spark)
-        merged = merged.checkpoint(eager=True)
-        merged.repartition("source_file").write.partitionBy("source_file").parquet(f"{self.ledger_path}/version={version}")
+    def apply(self, postings: DataFrame) -> int:
+        """Merge every delivery of ``postings`` not applied before; returns how many there were."""
+        fresh = postings
+        if storage.exists(self.spark, self.log_path):
+            fresh = postings.join(self.applied().select(*DELIVERY), [*DELIVERY], "left_anti")
+        version = storage.version_name()
+        path = f"{self.ledger_path}/version={version}"
+        clean_transactions(fresh).write.parquet(path)
+        deliveries = self.spark.read.parquet(path).select(*DELIVERY).distinct()
+        count = deliveries.count()
+        if count:
+            deliveries.withColumn("version", F.lit(version)).write.mode("append").parquet(self.log_path)
+        return count
 
 
 def clean_transactions_schema() -> StructType:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ledgerscope.sources import storage
 
 # Reports with a size bound independent of the ledger: written as one file.
-SMALL_REPORTS = ("kpis", "benford", "reconciliation")
+SMALL_REPORTS = ("kpis", "benford", "reconciliation", "control_summary", "cleaning_summary")
 
 
 def publish_tables(

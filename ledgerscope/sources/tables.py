@@ -81,3 +81,26 @@ def read_export_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return df.select(
         "file_name", "file_format", F.col("received_at").cast("timestamp_ntz").alias("received_at"), "content"
     )
+
+
+def read_posting_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Who keyed each posting into the ledger, and when."""
+    df = read_table(spark, tables_dir, "posting_entries")
+    return df.select(
+        F.col("entry_id").cast("bigint").alias("entry_id"),
+        "transaction_id",
+        "raised_by",
+        F.col("raised_at").cast("timestamp_ntz").alias("raised_at"),
+    )
+
+
+def read_vendor_bank_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every recorded state of a vendor's bank details, with who recorded it."""
+    df = read_table(spark, tables_dir, "vendor_bank_history")
+    return df.select(
+        F.col("change_id").cast("bigint").alias("change_id"),
+        "vendor_id",
+        "bank_account",
+        F.col("changed_at").cast("timestamp_ntz").alias("changed_at"),
+        "changed_by",
+    )

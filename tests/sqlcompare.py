@@ -11,7 +11,7 @@ from collections import Counter
 import duckdb
 import pyarrow.parquet as pq
 
-TABLES = ("ap_postings", "vendor_master", "control_totals", "export_files", "review_outcomes")
+TABLES = ("ap_postings", "vendor_master", "control_totals", "export_files", "review_outcomes", "posting_entries", "vendor_bank_history")
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -77,10 +77,10 @@ def test_ledger_store_latest_export_wins_and_reapply_is_noop(spark):
     ]
     postings = spark.createDataFrame(rows, RAW)
     store = LedgerStore(spark, new_work_dir(spark, "store-test"))
-    store.apply(postings.where(F.col("exported_at") == e1), deliveries_per_group=1)
+    store.apply(postings.where(F.col("exported_at") == e1))
     first = {(r.source_file, r.line_no): r.amount for r in store.current().collect()}
     assert first == {("f1", 1): Decimal("10.00"), ("f1", 2): Decimal("20.00"), ("f2", 1): Decimal("30.00")}
-    assert store.apply(postings, deliveries_per_group=1) == 1
+    assert store.apply(postings) == 1
     final = {(r.source_file, r.line_no): r.amount for r in store.current().collect()}
     assert final[("f1", 2)] == Decimal("25.00") and len(final) == 3
     assert store.apply(postings) == 0
