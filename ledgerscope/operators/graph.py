@@ -15,9 +15,10 @@ with the data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerscope.operators.screens import dated_payments
 from ledgerscope.session import checkpoint_root
 
 
@@ -112,8 +113,18 @@ def vendor_entity_clusters(clean: DataFrame, vendors_clean: DataFrame) -> DataFr
     return component_members(connected_components(nodes, by_name.unionByName(by_invoice)), "vendor_id")
 
 
-def duplicate_payment_clusters(near_pairs: DataFrame) -> DataFrame:
-    """Chains of near-duplicate payment pairs, as clusters of transaction IDs."""
-    edges = near_pairs.select(F.col("first_id").alias("src"), F.col("second_id").alias("dst"))
-    nodes = edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node"))).distinct()
-    return component_members(connected_components(nodes, edges), "transaction_id")
+def duplicate_payment_clusters(clean: DataFrame, window_days: int = 3) -> DataFrame:
+    """Chains of near-duplicate payments, as clusters of transaction IDs.
+
+    Postings of one vendor and amount belong together when each is at most
+    ``window_days`` after the one before.  That needs no list of all pairs:
+    postings of one day are linked to the day's smallest ID, and each day to the
+    next one in reach.
+    """
+    dated = dated_payments(clean)
+    days = dated.groupBy("vendor_id", "amount", "_day").agg(F.min("transaction_id").alias("src"))
+    following = Window.partitionBy("vendor_id", "amount").orderBy("_day")
+    steps = days.select("src", F.lead("src").over(following).alias("dst"), F.datediff(F.lead("_day").over(following), "_day").alias("_gap"))
+    within = star_edges(dated, ["vendor_id", "amount", "_day"], "transaction_id")
+    edges = within.unionByName(steps.where((F.col("_gap") <= window_days) & (F.col("src") != F.col("dst"))).select("src", "dst"))
+    return component_members(connected_components(edges.select(F.col("src").alias("node")), edges), "transaction_id")

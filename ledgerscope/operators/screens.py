@@ -56,17 +56,9 @@ def duplicate_payment_groups(clean: DataFrame, limit: int = 10) -> DataFrame:
     ).limit(limit)
 
 
-def near_duplicate_payments(clean: DataFrame, window_days: int = 3) -> DataFrame:
-    """Pairs of postings to one vendor for the same amount, dated at most
-    ``window_days`` apart, under different transaction IDs.
-
-    A range join expressed as an equi-join: each tuple is matched against the
-    tuples of the same vendor and amount dated 0..``window_days`` days later, so
-    the shuffle key is (vendor, amount, date) and no group is paired all-by-all
-    beyond its real pairs.  The earlier date comes first; on equal dates the
-    smaller ID does.
-    """
-    tuples = (
+def dated_payments(clean: DataFrame) -> DataFrame:
+    """Distinct (ID, vendor, amount, date) of complete postings, with the calendar day as ``_day``."""
+    return (
         clean.where(
             F.col("transaction_id").isNotNull()
             & (F.col("transaction_id") != "")
@@ -78,6 +70,19 @@ def near_duplicate_payments(clean: DataFrame, window_days: int = 3) -> DataFrame
         .distinct()
         .withColumn("_day", F.to_date("txn_date"))
     )
+
+
+def near_duplicate_payments(clean: DataFrame, window_days: int = 3) -> DataFrame:
+    """Pairs of postings to one vendor for the same amount, dated at most
+    ``window_days`` apart, under different transaction IDs.
+
+    A range join expressed as an equi-join: each tuple is matched against the
+    tuples of the same vendor and amount dated 0..``window_days`` days later, so
+    the shuffle key is (vendor, amount, date) and no group is paired all-by-all
+    beyond its real pairs.  The earlier date comes first; on equal dates the
+    smaller ID does.
+    """
+    tuples = dated_payments(clean)
     left = tuples.select(
         F.col("transaction_id").alias("first_id"),
         "vendor_id",

@@ -433,8 +433,8 @@ def vendor_entity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def duplicate_payment_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Near-duplicate payment pairs chained into clusters."""
-    return graph.duplicate_payment_clusters(_inputs(spark, tables_dir).near_pairs)
+    """Near-duplicate payments chained into clusters."""
+    return graph.duplicate_payment_clusters(_shared(spark, tables_dir).clean)
 
 
 # Learned and statistical scoring ----------------------------------------------------

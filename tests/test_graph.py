@@ -58,16 +58,33 @@ def test_duplicate_payment_clusters_chain(spark):
     import datetime as dt
     from decimal import Decimal
 
-    pairs = spark.createDataFrame(
-        [("V", Decimal(1), "A", dt.datetime(2024, 1, 1), "B", dt.datetime(2024, 1, 3), 2),
-         ("V", Decimal(1), "B", dt.datetime(2024, 1, 3), "C", dt.datetime(2024, 1, 6), 3),
-         ("W", Decimal(2), "X", dt.datetime(2024, 1, 1), "Y", dt.datetime(2024, 1, 1), 0)],
-        "vendor_id string, amount decimal(18,2), first_id string, first_date timestamp_ntz, second_id string, second_date timestamp_ntz, days_apart int",
+    days = [("A", "V", 1), ("B", "V", 3), ("C", "V", 6), ("D", "V", 10), ("X", "W", 1), ("Y", "W", 1), ("Z", "U", 1), ("Z", "U", 2)]
+    clean = spark.createDataFrame(
+        [(i, v, Decimal(1), dt.datetime(2024, 1, d)) for i, v, d in days],
+        "transaction_id string, vendor_id string, amount decimal(18,2), txn_date timestamp_ntz",
     )
-    got = {r.transaction_id: (r.cluster_id, r.cluster_size) for r in graph.duplicate_payment_clusters(pairs).collect()}
+    got = {r.transaction_id: (r.cluster_id, r.cluster_size) for r in graph.duplicate_payment_clusters(clean).collect()}
     assert got == {"A": ("A", 3), "B": ("A", 3), "C": ("A", 3), "X": ("X", 2), "Y": ("X", 2)}
 
 
+def test_duplicate_payment_clusters_join_every_near_pair(spark, small_dir):
+    from ledgerscope.plans.inputs import AuditInputs
+
+    inputs = AuditInputs(spark, small_dir, materialize=True)
+    root = {}
+
+    def find(node):
+        while root.setdefault(node, node) != node:
+            node = root[node]
+        return node
+
+    for pair in inputs.near_pairs.collect():
+        low, high = sorted((find(pair.first_id), find(pair.second_id)))
+        root[high] = low
+    got = {r.transaction_id: r.cluster_id for r in graph.duplicate_payment_clusters(inputs.clean).collect()}
+    assert got and got == {node: find(node) for node in list(root)}
+
+
 def test_vendor_entity_clusters(spark):
     import datetime as dt
     from decimal import Decimal
