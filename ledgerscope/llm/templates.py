@@ -5,6 +5,9 @@ number become placeholders of their kind.  Documents and benchmark items that
 share most windows of template words are compared slot by slot: what stands in
 a slot must change consistently, so that each name or number of the question
 has one counterpart.
+
+Letter case can differ too.  A text is therefore read in two forms: as it is,
+and with its case folded, where names are ordinary words.
 """
 
 from __future__ import annotations
@@ -36,16 +39,22 @@ def _words(text: Column) -> Column:
     return F.split(F.btrim(text, F.lit(SPACES)), r"[\x20\t-\r]+")
 
 
+def _forms(text: Column) -> list[Column]:
+    """``text`` as it is and with its case folded, where ß is ss as in capitals."""
+    return [text, F.replace(F.lower(text), F.lit("ß"), F.lit("ss"))]
+
+
 def _windows(texts: DataFrame, keys: list[str], size: int, literal: int) -> DataFrame:
-    """``keys``, ``place`` and ``window`` (a hash) of the template windows with at least ``literal`` unchanged words."""
+    """``keys``, ``form``, ``place`` and ``window`` (a hash) of the template windows with at least ``literal`` unchanged words."""
     words = F.col("words")
     count = F.greatest(F.size(words) - (size - 1), F.lit(0))
     zipped = F.arrays_zip(*[F.slice(words, i + 1, count).alias(f"w{i}") for i in range(size)])
-    rows = texts.select(*keys, _words(template(F.col("text"))).alias("words")).select(*keys, F.posexplode(zipped).alias("place", "w"))
+    forms = texts.select(*keys, F.posexplode(F.array(*_forms(F.col("text")))).alias("form", "text"))
+    rows = forms.select(*keys, "form", _words(template(F.col("text"))).alias("words")).select(*keys, "form", F.posexplode(zipped).alias("place", "w"))
     parts = [F.col("w").getField(f"w{i}") for i in range(size)]
     plain = sum((F.when(x.rlike(f"[{NAME}{NUMBER}{UNIT}]"), 0).otherwise(1) for x in parts), F.lit(0))
     rows = rows.where(plain >= literal) if literal else rows
-    return rows.select(*keys, "place", F.xxhash64(*parts).alias("window"))
+    return rows.select(*keys, "form", "place", F.xxhash64("form", *parts).alias("window"))
 
 
 def find_leaks(
@@ -56,6 +65,9 @@ def find_leaks(
     A pair is reported if the document holds at least ``percent`` % of the
     item's template windows of ``size`` words, and at least ``percent`` % of
     the item's slots have the counterpart that is usual for their value.
+    A window is held if it matches as it is or with its case folded; the share
+    is taken of the windows of the form in which it is higher.  Where only the
+    folded form matches, names are words and not slots.
     Returns ``id_col``, ``item_id``, ``n_windows``, ``n_found``, ``n_slots`` and
     ``n_changed`` (slots whose value differs from the item's).
 
@@ -77,33 +89,50 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
 def _leaks(numbered, benchmark: DataFrame, size: int, percent: int, literal: int) -> DataFrame:
     items = benchmark.where("item_id is not null and text is not null").groupBy("item_id").agg(F.min("text").alias("text"))
     index = stored(_windows(items, ["item_id"], size, literal).withColumnRenamed("place", "item_place"), "benchmark-windows")
-    totals = index.groupBy("item_id").agg(F.countDistinct("window").alias("n_windows"))
+    totals = index.groupBy("item_id").agg(*[F.collect_set(F.when(F.col("form") == form, F.col("item_place"))).alias(f"places{form}") for form in (0, 1)])
     small = index.count() <= BROADCAST_WINDOWS
 
-    hits = _windows(numbered.texts, ["unit"], size, 0).join(F.broadcast(index) if small else index, "window")
-    found = hits.groupBy("unit", "item_id").agg(
-        F.countDistinct("window").alias("n_found"), F.collect_set(F.struct((F.col("place") - F.col("item_place")).alias("shift"), "item_place")).alias("hits")
-    )
-    enough = stored(found.join(totals, "item_id").where(F.col("n_found") * 100 >= F.col("n_windows") * percent), "template-matches")
-
-    pairs = enough.join(items.select("item_id", _words(F.col("text")).alias("asked"), _words(template(F.col("text"))).alias("template")), "item_id").join(
-        numbered.texts.select("unit", _words(F.col("text")).alias("given")), "unit"
-    )
+    hits = _windows(numbered.texts, ["unit"], size, 0).drop("form").join(F.broadcast(index) if small else index, "window")
+    found = hits.groupBy("unit", "item_id").agg(F.collect_set(F.struct("form", (F.col("place") - F.col("item_place")).alias("shift"), "item_place")).alias("hits"))
+    shares = []
+    for form in (0, 1):
+        n_windows, n_found = F.size(f"places{form}"), F.size(F.array_intersect(f"places{form}", "hits.item_place"))
+        shares.append(F.struct(F.try_divide(n_found, n_windows).alias("share"), F.lit(-form).alias("order"), n_windows.cast("long").alias("n_windows"), n_found.cast("long").alias("n_found")))
+    found = found.join(totals, "item_id").withColumn("best", F.array_max(F.array(*shares))).select("unit", "item_id", "best.n_windows", "best.n_found", "hits")
+    enough = stored(found.where(F.col("n_found") * 100 >= F.col("n_windows") * percent), "template-matches")
+
+    words, templates = (F.array(*[_words(read(form)) for form in _forms(F.col("text"))]) for read in (lambda text: text, template))
+    texts = numbered.texts.join(enough.select("unit").distinct(), "unit", "left_semi")
+    pairs = enough.join(items.select("item_id", words.alias("asked"), templates.alias("template")), "item_id").join(texts.select("unit", words.alias("given")), "unit")
     places = F.array_distinct(
-        F.flatten(F.transform("hits", lambda h: F.transform(F.sequence(F.lit(0), F.lit(size - 1)), lambda j: F.struct(h["shift"].alias("shift"), (h["item_place"] + j).alias("at")))))
+        F.flatten(
+            F.transform(
+                "hits", lambda h: F.transform(F.sequence(F.lit(0), F.lit(size - 1)), lambda j: F.struct(h["form"].alias("form"), h["shift"].alias("shift"), (h["item_place"] + j).alias("at")))
+            )
+        )
     )
-    slots = F.filter("places", lambda p: F.get("asked", p["at"]) != F.get("template", p["at"]))
+
+    def word(texts: str, p: Column, shift: Column | int = 0) -> Column:
+        return F.get(F.get(texts, p["form"]), p["at"] + shift)
+
+    slots = F.filter("places", lambda p: word("asked", p) != word("template", p))
+    plain = F.transform(F.filter("slots", lambda p: p["form"] == 0), lambda p: p["at"])
+    once = F.filter("slots", lambda p: (p["form"] == 0) | ~F.array_contains("plain", p["at"]))
 
     def bare(word: Column) -> Column:
         return F.regexp_replace(word, r"[^\p{L}\p{N}]+$", "")
 
-    values = F.transform(slots, lambda p: F.struct(p["shift"].alias("shift"), bare(F.get("asked", p["at"])).alias("asked"), bare(F.get("given", p["at"] + p["shift"])).alias("given")))
+    values = F.transform(
+        once, lambda p: F.struct(p["form"].alias("form"), p["shift"].alias("shift"), bare(word("asked", p)).alias("asked"), bare(word("given", p, p["shift"])).alias("given"))
+    )
     counted = (
         pairs.withColumn("places", places)
+        .withColumn("slots", slots)
+        .withColumn("plain", plain)
         .select("unit", "item_id", F.explode(values).alias("slot"))
-        .groupBy("unit", "item_id", "slot.shift", "slot.asked", "slot.given")
+        .groupBy("unit", "item_id", "slot.form", "slot.shift", "slot.asked", "slot.given")
         .count()
-        .groupBy("unit", "item_id", "shift", "asked")
+        .groupBy("unit", "item_id", "form", "shift", "asked")
         .agg(F.sum("count").alias("n"), F.max("count").alias("usual"), F.sum(F.when(F.col("given") != F.col("asked"), F.col("count")).otherwise(0)).alias("changed"))
         .groupBy("unit", "item_id")
         .agg(F.sum("n").alias("n_slots"), F.sum("usual").alias("n_usual"), F.sum("changed").alias("n_changed"))

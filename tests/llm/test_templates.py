@@ -20,6 +20,16 @@ def test_changed_questions_are_found(spark):
     assert find_leaks(docs.limit(0), benchmark).count() == 0 == find_leaks(docs, benchmark.limit(0)).count()
 
 
+def test_letter_case_does_not_matter(spark):
+    half = ITEM[:40].upper() + CHANGED[40:]
+    docs = spark.createDataFrame([(1, ITEM.upper()), (2, ITEM.lower()), (3, half), (4, "OTHER WORDS IN CAPITALS " * 9)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(10, ITEM), (11, "SCHLIESSEN SIE DIE TÜR UND GEHEN")], "item_id long, text string")
+    got = {(r.doc_id, r.item_id): (r.n_slots, r.n_changed) for r in find_leaks(docs, benchmark).collect()}
+    assert got.keys() == {(1, 10), (2, 10), (3, 10)} and got[1, 10] == got[2, 10] == (4, 0)
+    german = spark.createDataFrame([(5, "schließen Sie die Tür und gehen")], "doc_id long, text string")
+    assert [r.item_id for r in find_leaks(german, benchmark).collect()] == [11]
+
+
 def test_inconsistent_slots_do_not_count(spark):
     docs = spark.createDataFrame([(1, CHANGED), (2, MIXED)], "doc_id long, text string")
     benchmark = spark.createDataFrame([(10, ITEM)], "item_id long, text string")
@@ -27,9 +37,10 @@ def test_inconsistent_slots_do_not_count(spark):
     assert {r.doc_id for r in find_leaks(docs, benchmark, percent=90).collect()} == {1}
 
 
-def test_planted_passages(spark, medium_dir):
-    docs, benchmark = (spark.read.parquet(f"{medium_dir}/{x}.parquet") for x in ("documents", "benchmark"))
-    texts, items = ({r[0]: " ".join(r[1].split()).lower() for r in df.select(key, "text").collect()} for df, key in ((docs, "doc_id"), (benchmark, "item_id")))
-    planted = {(d, i) for d, text in texts.items() for i, item in items.items() if item in text}
-    found = {(r.doc_id, r.item_id) for r in find_leaks(docs, benchmark).collect()}
-    assert planted and found == planted
+def test_planted_passages(spark, medium_dir, data_root):
+    for folder in (medium_dir, f"{data_root}/sf0.1"):
+        docs, benchmark = (spark.read.parquet(f"{folder}/{x}.parquet") for x in ("documents", "benchmark"))
+        texts, items = ({r[0]: " ".join(r[1].split()).lower() for r in df.select(key, "text").collect()} for df, key in ((docs, "doc_id"), (benchmark, "item_id")))
+        planted = {(d, i) for d, text in texts.items() for i, item in items.items() if item in text}
+        found = {(r.doc_id, r.item_id) for r in find_leaks(docs, benchmark).collect()}
+        assert planted and found == planted
