@@ -1,10 +1,10 @@
 """Benchmark questions in documents, also with other numbers, names and units.
 
 Texts are turned into templates: numbers, capitalised names and units after a
-number become placeholders of their kind.  Documents and benchmark items that
-share most windows of template words are compared slot by slot: what stands in
-a slot must change consistently, so that each name or number of the question
-has one counterpart.
+number become placeholders of their kind, one for each run of names or numbers.
+Documents and benchmark items that share a window of template words are compared
+word by word and slot by slot: what stands in a slot must change consistently, so
+that each name or number of the question has one counterpart.
 
 Letter case can differ too.  A text is therefore read in two forms: as it is,
 and with its case folded, where names are ordinary words.
@@ -24,19 +24,39 @@ UNITS = (
     "seconds", "minutes", "hours", "days", "weeks", "months", "years", "euros", "dollars", "cents", "degrees", "percent",
 )
 NAME, NUMBER, UNIT = "N", "0", "U"
+A_NAME, A_NUMBER, SPACE = r"\p{Lu}[\p{L}\p{M}'’-]*+", r"[0-9]++(?:[.,:/][0-9]++)*+", r"[\x20\t-\r]"
+JOINT = "\x1f"
 BROADCAST_WINDOWS = 1_000_000
 
 
 def template(text: Column) -> Column:
-    """``text`` with names, numbers and units as placeholders; the number of words stays the same."""
+    """``text`` with names, numbers and units as placeholders; names in a row are one, and so are numbers."""
     units = "|".join(sorted(UNITS, key=len, reverse=True))
-    text = F.regexp_replace(text, r"\p{Lu}[\p{L}\p{M}'’-]*+", NAME)
-    text = F.regexp_replace(text, r"[0-9]++(?:[.,:/][0-9]++)*+", NUMBER)
-    return F.regexp_replace(text, rf"{NUMBER}([\x20\t-\r]?)(?:{units})(?![\p{{L}}\p{{N}}])", rf"{NUMBER}$1{UNIT}")
+    for kind, one in ((NAME, A_NAME), (NUMBER, A_NUMBER)):
+        text = F.regexp_replace(text, f"{one}(?:{SPACE}++{one})*+", kind)
+    return F.regexp_replace(text, rf"{NUMBER}({SPACE}?)(?:{units})(?![\p{{L}}\p{{N}}])", rf"{NUMBER}$1{UNIT}")
+
+
+def _joined(text: Column) -> Column:
+    """``text`` with ``JOINT`` for the spaces inside a run of names or numbers, so that its words match those of the template."""
+    text = F.regexp_replace(text, rf"({A_NAME}){SPACE}++(?=\p{{Lu}})", f"$1{JOINT}")
+    return F.regexp_replace(text, f"([0-9]){SPACE}++(?=[0-9])", f"$1{JOINT}")
 
 
 def _words(text: Column) -> Column:
-    return F.split(F.btrim(text, F.lit(SPACES)), r"[\x20\t-\r]+")
+    return F.split(F.btrim(text, F.lit(SPACES)), f"{SPACE}+")
+
+
+def _starts(words: Column) -> Column:
+    """For each of the joined ``words``, how many words of the text stand before it."""
+    before = F.transform(words, lambda _, i: F.array_join(F.slice(words, F.lit(1), i), ""))
+    return F.transform(before, lambda text, i: i + F.length(text) - F.length(F.replace(text, F.lit(JOINT), F.lit(""))))
+
+
+def _coded(words: Column, known: Column) -> Column:
+    """One character for each of ``words``: its place in ``known``, so that edit distances count words."""
+    digits = F.transform(words, lambda word: F.lpad(F.hex(F.array_position(known, word) + 0x10000), 8, "0"))
+    return F.decode(F.unhex(F.array_join(digits, "")), "UTF-32")
 
 
 def _forms(text: Column) -> list[Column]:
@@ -63,8 +83,11 @@ def find_leaks(
     """Documents that hold a benchmark item, possibly with other names, numbers or units.
 
     A pair is reported if the document holds at least ``percent`` % of the
-    item's template windows of ``size`` words, and at least ``percent`` % of
-    the item's slots have the counterpart that is usual for their value.
+    item's template windows of ``size`` words, or shares a window and differs
+    around it in at most the remaining share of the item's template words (a
+    word put in or left out shifts the rest and can count twice).  Besides, at
+    least ``percent`` % of the slots in shared windows must have the counterpart
+    that is usual for their value.
     A window is held if it matches as it is or with its case folded; the share
     is taken of the windows of the form in which it is higher.  Where only the
     folded form matches, names are words and not slots.
@@ -73,6 +96,7 @@ def find_leaks(
 
     Windows with fewer than ``literal`` unchanged words say too little and are
     left out; items without any other window, and null texts, match nothing.
+    Items with fewer than ``size`` template words match only with their own names.
     Items that share an id count as one.  Documents without an id, or sharing
     one, are searched one by one.
     """
@@ -89,21 +113,36 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
 def _leaks(numbered, benchmark: DataFrame, size: int, percent: int, literal: int) -> DataFrame:
     items = benchmark.where("item_id is not null and text is not null").groupBy("item_id").agg(F.min("text").alias("text"))
     index = stored(_windows(items, ["item_id"], size, literal).withColumnRenamed("place", "item_place"), "benchmark-windows")
-    totals = index.groupBy("item_id").agg(*[F.collect_set(F.when(F.col("form") == form, F.col("item_place"))).alias(f"places{form}") for form in (0, 1)])
     small = index.count() <= BROADCAST_WINDOWS
 
     hits = _windows(numbered.texts, ["unit"], size, 0).drop("form").join(F.broadcast(index) if small else index, "window")
-    found = hits.groupBy("unit", "item_id").agg(F.collect_set(F.struct("form", (F.col("place") - F.col("item_place")).alias("shift"), "item_place")).alias("hits"))
-    shares = []
-    for form in (0, 1):
-        n_windows, n_found = F.size(f"places{form}"), F.size(F.array_intersect(f"places{form}", "hits.item_place"))
-        shares.append(F.struct(F.try_divide(n_found, n_windows).alias("share"), F.lit(-form).alias("order"), n_windows.cast("long").alias("n_windows"), n_found.cast("long").alias("n_found")))
-    found = found.join(totals, "item_id").withColumn("best", F.array_max(F.array(*shares))).select("unit", "item_id", "best.n_windows", "best.n_found", "hits")
-    enough = stored(found.where(F.col("n_found") * 100 >= F.col("n_windows") * percent), "template-matches")
-
-    words, templates = (F.array(*[_words(read(form)) for form in _forms(F.col("text"))]) for read in (lambda text: text, template))
-    texts = numbered.texts.join(enough.select("unit").distinct(), "unit", "left_semi")
-    pairs = enough.join(items.select("item_id", words.alias("asked"), templates.alias("template")), "item_id").join(texts.select("unit", words.alias("given")), "unit")
+    hits = hits.groupBy("unit", "item_id").agg(F.collect_set(F.struct("form", (F.col("place") - F.col("item_place")).alias("shift"), "item_place")).alias("hits"))
+    found = stored(hits, "template-matches")
+
+    words, templates = (F.array(*[_words(read(form)) for form in _forms(F.col("text"))]) for read in (_joined, template))
+    indexed = index.groupBy("item_id").agg(F.collect_set(F.struct("form", "item_place")).alias("windows"))
+    asked = items.select("item_id", words.alias("asked"), templates.alias("template")).withColumn("starts", F.transform("asked", _starts)).join(indexed, "item_id")
+    texts = numbered.texts.join(found.select("unit").distinct(), "unit", "left_semi").select("unit", words.alias("given"), templates.alias("given_template"))
+    pairs = found.join(asked, "item_id").join(texts, "unit")
+
+    def start(p: Column, at: str) -> Column:
+        return F.get(F.get("starts", p["form"]), p[at])
+
+    def share(form: int) -> Column:
+        held = F.transform("hits", lambda h: start(h, "item_place"))
+        windows = F.transform(F.filter("windows", lambda w: w["form"] == form), lambda w: start(w, "item_place"))
+        n_windows, n_found = F.size(windows).cast("long"), F.size(F.array_intersect(windows, held)).cast("long")
+        return F.struct(F.try_divide(n_found, n_windows).alias("share"), F.lit(-form).alias("order"), n_windows.alias("n_windows"), n_found.alias("n_found"))
+
+    def near(h: Column) -> Column:
+        item = F.get("template", h["form"])
+        there = F.slice(F.get("given_template", h["form"]), F.greatest(h["shift"], F.lit(0)) + 1, F.size(item))
+        most = F.floor(F.size(item) * (100 - percent) / 100).cast("int")
+        return F.call_function("levenshtein", _coded(item, item), _coded(there, item), most) >= 0
+
+    shifts = F.array_distinct(F.transform("hits", lambda h: F.struct(h["form"].alias("form"), h["shift"].alias("shift"))))
+    pairs = pairs.withColumn("best", F.array_max(F.array(share(0), share(1))))
+    pairs = pairs.where((F.col("best.n_found") * 100 >= F.col("best.n_windows") * percent) | F.exists(shifts, near))
     places = F.array_distinct(
         F.flatten(
             F.transform(
@@ -116,8 +155,8 @@ def _leaks(numbered, benchmark: DataFrame, size: int, percent: int, literal: int
         return F.get(F.get(texts, p["form"]), p["at"] + shift)
 
     slots = F.filter("places", lambda p: word("asked", p) != word("template", p))
-    plain = F.transform(F.filter("slots", lambda p: p["form"] == 0), lambda p: p["at"])
-    once = F.filter("slots", lambda p: (p["form"] == 0) | ~F.array_contains("plain", p["at"]))
+    plain = F.transform(F.filter("slots", lambda p: p["form"] == 0), lambda p: start(p, "at"))
+    once = F.filter("slots", lambda p: (p["form"] == 0) | ~F.array_contains("plain", start(p, "at")))
 
     def bare(word: Column) -> Column:
         return F.regexp_replace(word, r"[^\p{L}\p{N}]+$", "")
@@ -125,25 +164,20 @@ def _leaks(numbered, benchmark: DataFrame, size: int, percent: int, literal: int
     values = F.transform(
         once, lambda p: F.struct(p["form"].alias("form"), p["shift"].alias("shift"), bare(word("asked", p)).alias("asked"), bare(word("given", p, p["shift"])).alias("given"))
     )
+    pair = ["unit", "item_id", "n_windows", "n_found"]
     counted = (
         pairs.withColumn("places", places)
         .withColumn("slots", slots)
         .withColumn("plain", plain)
-        .select("unit", "item_id", F.explode(values).alias("slot"))
-        .groupBy("unit", "item_id", "slot.form", "slot.shift", "slot.asked", "slot.given")
-        .count()
-        .groupBy("unit", "item_id", "form", "shift", "asked")
-        .agg(F.sum("count").alias("n"), F.max("count").alias("usual"), F.sum(F.when(F.col("given") != F.col("asked"), F.col("count")).otherwise(0)).alias("changed"))
-        .groupBy("unit", "item_id")
+        .select("unit", "item_id", "best.n_windows", "best.n_found", F.explode_outer(values).alias("slot"))
+        .groupBy(*pair, "slot")
+        .agg(F.count("slot").alias("count"))
+        .groupBy(*pair, "slot.form", "slot.shift", "slot.asked")
+        .agg(F.sum("count").alias("n"), F.max("count").alias("usual"), F.sum(F.when(F.col("slot.given") != F.col("slot.asked"), F.col("count")).otherwise(0)).alias("changed"))
+        .groupBy(*pair)
         .agg(F.sum("n").alias("n_slots"), F.sum("usual").alias("n_usual"), F.sum("changed").alias("n_changed"))
     )
-    return (
-        enough.select("unit", "item_id", "n_windows", "n_found")
-        .join(counted, ["unit", "item_id"], "left")
-        .fillna(0, ["n_slots", "n_usual", "n_changed"])
-        .where(F.col("n_usual") * 100 >= F.col("n_slots") * percent)
-        .drop("n_usual")
-    )
+    return counted.where(F.col("n_usual") * 100 >= F.col("n_slots") * percent).drop("n_usual")
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -30,6 +30,16 @@ def test_letter_case_does_not_matter(spark):
     assert [r.item_id for r in find_leaks(german, benchmark).collect()] == [11]
 
 
+def test_longer_names_and_edited_words(spark):
+    longer = ITEM.replace("Tom", "Billy Ray").replace("Ann", "Mary Lou").replace("12", "12 000")
+    short = "which of these small animals can live longest without any fresh water"
+    rows = [(1, longer), (2, "so " + short.replace("live", "survive")), (3, "they say " + short[:45] + " in a cold and dark place under the ground")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(10, ITEM), (11, short)], "item_id long, text string")
+    got = {(r.doc_id, r.item_id): (r.n_slots, r.n_changed) for r in find_leaks(docs, benchmark).collect()}
+    assert got == {(1, 10): (7, 4), (2, 11): (0, 0)}
+
+
 def test_inconsistent_slots_do_not_count(spark):
     docs = spark.createDataFrame([(1, CHANGED), (2, MIXED)], "doc_id long, text string")
     benchmark = spark.createDataFrame([(10, ITEM)], "item_id long, text string")
