@@ -45,13 +45,16 @@ class Texts(NamedTuple):
 
 
     def rows_of(self, df: DataFrame, units: DataFrame, how: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-        """Rows of ``df`` whose unit is in ``units`` (how="left_semi") or is not ("left_anti"); a unit gives one row."""
+        """One row of ``df`` for each of the ``units`` (how="left_semi"), or every row whose unit is not among them ("left_anti")."""
         units = units.select(F.col("unit").alias("_unit"))
         if self.keys is None:
             return df.join(units, df[id_col] == F.col("_unit"), how)
         keys = self.keys.select(F.col("unit").alias("_unit"), F.col("id").alias("_id"), "_hash")
         same = df[id_col].cast("long").eqNullSafe(F.col("_id")) & (F.xxhash64(df[text_col].cast("string")) == F.col("_hash"))
-        return df.join(keys.join(units, "_unit", how), same).dropDuplicates(["_unit"]).drop("_unit", "_id", "_hash")
+        keys = keys.join(units, "_unit", "left_semi")
+        if how == "left_anti":
+            return df.join(keys, same, how)
+        return df.join(keys, same).dropDuplicates(["_unit"]).drop("_unit", "_id", "_hash")
 
 
 def number_texts(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Texts:

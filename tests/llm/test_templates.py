@@ -20,6 +20,13 @@ def test_changed_questions_are_found(spark):
     assert find_leaks(docs.limit(0), benchmark).count() == 0 == find_leaks(docs, benchmark.limit(0)).count()
 
 
+def test_clean_rows_stay_when_repeated(spark):
+    rows = [(1, "clean words"), (1, "clean words"), (None, None), (None, None), (2, ITEM), (2, ITEM), (2, "clean words")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(10, ITEM)], "item_id long, text string")
+    assert sorted(map(str, drop_leaks(docs, benchmark).collect())) == sorted(map(str, docs.where("text is null or text = 'clean words'").collect()))
+
+
 def test_letter_case_does_not_matter(spark):
     half = ITEM[:40].upper() + CHANGED[40:]
     docs = spark.createDataFrame([(1, ITEM.upper()), (2, ITEM.lower()), (3, half), (4, "OTHER WORDS IN CAPITALS " * 9)], "doc_id long, text string")
