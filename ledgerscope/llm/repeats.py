@@ -27,6 +27,7 @@ from ledgerscope.llm.arrays import BYTE_VALUES, SliceHashes, text_buffer, window
 from ledgerscope.llm.rows import by_size, stored
 from ledgerscope.session import ship_package
 
+COUNT_BITS = 31
 RUN_FIELDS = "gram long, content long, unit long, place long"
 SPAN_FIELDS = "gram long, unit long, start long, stop long"
 SLICE_FIELDS = "gram long, unit long, start long, stop long, slice binary"
@@ -83,7 +84,7 @@ def _runs(windows: Windows) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.
                 continue
             rows, starts, counts, grams, contents = (np.concatenate(x) for x in zip(*found))
             contents[contents == 0] = 1
-            unit, place = units[rows], starts * 128 + counts
+            unit, place = units[rows], (starts.astype(np.int64) << COUNT_BITS) + counts
             kept, covered = _earlier_copies(contents, unit, starts, windows.within)
             kept.sort()
             yield _batch(RUN_FIELDS, grams.view(np.int64)[kept], contents.view(np.int64)[kept], unit[kept], place[kept])
@@ -106,8 +107,8 @@ def _settle(windows: Windows) -> Callable[[Iterable[pa.RecordBatch]], Iterator[p
         mixed_before, held = False, []
 
         def spans(gram, unit, place):
-            start = place >> 7
-            return _batch(SPAN_FIELDS, gram, unit, start, start + (place & 127) - 1 + windows.size)
+            start = place >> COUNT_BITS
+            return _batch(SPAN_FIELDS, gram, unit, start, start + (place & ((1 << COUNT_BITS) - 1)) - 1 + windows.size)
 
         for batch in batches:
             gram, content, unit, place = (batch[i].to_numpy() for i in range(4))

@@ -68,6 +68,13 @@ def test_repeated_bytes_match_a_plain_scan(spark, monkeypatch, large):
     assert got == _bytes_left(texts, 100)
 
 
+def test_long_repeats_match_a_plain_scan(spark):
+    texts = _made_up_texts()
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in suffix_sorting.remove_repeated_bytes(docs, 350).collect()}
+    assert got == _bytes_left(texts, 350)
+
+
 @pytest.mark.parametrize("large", [1000, 3])
 def test_repeated_passages_match_a_plain_scan(spark, monkeypatch, large):
     monkeypatch.setattr(repeats, "LARGE_GROUP", large)
