@@ -42,7 +42,7 @@ def flag_ledger(clean: DataFrame, vendors_clean: DataFrame) -> DataFrame:
     eligible = F.col("vendor_id").isNotNull() & F.col("amount").isNotNull()
     flagged = flagged.join(pay, on=pay_on, how="left")
     return flagged.select(
-        *CLEAN_COLUMNS,
+        *clean.columns,
         any_null(CRITICAL).alias("_missing"),
         F.coalesce(F.col("_dup_id"), F.lit(False)).alias("_dup_id"),
         (F.col("vendor_id").isNotNull() & F.col("_known").isNull()).alias("_orphan"),

@@ -27,12 +27,14 @@ class AuditInputs:
         clean: DataFrame | None = None,
         vendors: DataFrame | None = None,
         materialize: bool = False,
+        columns: tuple[str, ...] = standardise.CLEAN_COLUMNS,
     ):
         self.spark = spark
         self.tables_dir = tables_dir
         self._clean = clean
         self._vendors = vendors
         self._materialize = materialize
+        self._columns = columns
 
     def over(self, clean: DataFrame, vendors: DataFrame) -> AuditInputs:
         """The same raw inputs with a stored clean ledger and vendor master."""
@@ -67,11 +69,11 @@ class AuditInputs:
         With ``materialize`` it is written once to the shared checkpoint folder,
         for jobs that read it in several branches: otherwise each branch, with
         its own filters pushed below the de-duplication, would parse the raw
-        lines again.
+        lines again.  ``columns`` narrows it to what such a job reads.
         """
         if self._clean is not None:
             return self._clean
-        clean = standardise.clean_transactions(self.postings)
+        clean = standardise.clean_transactions(self.postings, self._columns)
         if self._materialize:
             checkpoint_root(self.spark)
             clean = clean.checkpoint(eager=True)
@@ -130,4 +132,4 @@ class AuditInputs:
 
     @cached_property
     def near_pairs(self) -> DataFrame:
-        return screens.near_duplicate_payments(self.clean)
+        return screens.near_duplicate_payments(self.ledger("transaction_id", "vendor_id", "txn_date", "amount"))

@@ -2,7 +2,8 @@
 
 The folder holds the ledger's Parquet tables (``ap_postings``,
 ``vendor_master``, ``control_totals``, ``export_files``, ``review_outcomes``).
-Every job returns a lazy DataFrame; nothing runs until the caller acts on it.
+Every job returns a DataFrame.  Most run only once the caller acts on it; those
+that store something, such as the verdict of a check, do so when called.
 """
 
 from __future__ import annotations
@@ -14,11 +15,13 @@ from ledgerscope.operators import (
     anomaly,
     approx,
     benford,
+    bridge,
     controls,
     deliveries,
     forecast,
     graph,
     learning,
+    numbering,
     payments,
     reports,
     review,
@@ -27,6 +30,7 @@ from ledgerscope.operators import (
     seeding,
     segregation,
     standardise,
+    vendor_names,
 )
 from ledgerscope.plans.inputs import AuditInputs
 from ledgerscope.plans import audit
@@ -39,17 +43,31 @@ def _inputs(spark: SparkSession, tables_dir: str) -> AuditInputs:
     return AuditInputs(spark, tables_dir)
 
 
-def _shared(spark: SparkSession, tables_dir: str) -> AuditInputs:
-    """Inputs for jobs that read the clean ledger in several branches: it is materialised once."""
-    return AuditInputs(spark, tables_dir, materialize=True)
+def _shared(spark: SparkSession, tables_dir: str, *columns: str) -> AuditInputs:
+    """Inputs for jobs that read the clean ledger, or ``columns`` of it, in several branches: it is materialised once."""
+    return AuditInputs(spark, tables_dir, materialize=True, **({"columns": columns} if columns else {}))
+
+
+# What the row-level checks and their counts read of the ledger.
+CHECKED_COLUMNS = ("transaction_id", "vendor_id", "invoice_number", "txn_date", "amount", "gl_account")
+
+
+def _checked(result: controls.CheckResult) -> DataFrame:
+    """The rows that a check flags; they are stored with its verdict and count."""
+    return sinks.publish_check(result, new_work_dir(result.rows.sparkSession, result.check))
 
 
 # Standardisation -----------------------------------------------------------
 
 
 def clean_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw ledger lines parsed into typed postings, exact repeats removed."""
-    return _inputs(spark, tables_dir).clean
+    """Raw ledger lines parsed into typed postings, exact repeats removed; stored with the counts of the cleaning."""
+    inputs = _inputs(spark, tables_dir)
+    location = new_work_dir(spark, "clean")
+    sinks.publish_tables(spark, {"transactions": inputs.clean}, location, register=False)
+    clean = sinks.read_published(spark, location, "transactions")
+    sinks.publish_tables(spark, {"cleaning_summary": standardise.cleaning_summary(inputs.postings, clean)}, location, register=False)
+    return clean
 
 
 def clean_vendors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -116,18 +134,18 @@ def completeness_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def check_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ledger rows missing a critical field."""
-    return controls.check_completeness(_inputs(spark, tables_dir).clean).rows
+    return _checked(controls.check_completeness(_inputs(spark, tables_dir).clean))
 
 
 def check_uniqueness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ledger rows whose transaction ID is shared with another row."""
-    return controls.check_uniqueness(_inputs(spark, tables_dir).clean).rows
+    return _checked(controls.check_uniqueness(_inputs(spark, tables_dir).clean))
 
 
 def check_referential_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ledger rows whose vendor ID is absent from the master."""
     inputs = _inputs(spark, tables_dir)
-    return controls.check_referential_integrity(inputs.clean, inputs.vendors).rows
+    return _checked(controls.check_referential_integrity(inputs.clean, inputs.vendors))
 
 
 def reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -137,7 +155,20 @@ def reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reconciliation_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accounts that do not tie to their control totals."""
-    return _inputs(spark, tables_dir).breaks
+    return _checked(controls.reconciliation_breaks(_inputs(spark, tables_dir).recon_detail))
+
+
+def reconciliation_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per account, how much of the gap to the control total is replaced, repeated or duplicated lines."""
+    inputs = _shared(spark, tables_dir, *bridge.BRIDGE_COLUMNS)
+    return bridge.reconciliation_bridge(inputs.clean, inputs.control_raw)
+
+
+def posting_number_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of posting numbers missing from every export, and how many of them were keyed."""
+    inputs = _inputs(spark, tables_dir)
+    exported = inputs.postings.select("transaction_id").unionByName(exports.read_exports(inputs.export_files).select("transaction_id"))
+    return numbering.posting_number_gaps(exported, inputs.posting_entries)
 
 
 def build_control_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -249,14 +280,21 @@ def vendor_name_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.vendor_name_collisions(_inputs(spark, tables_dir).vendors)
 
 
+def misspelt_vendor_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vendor names one or two characters apart, with the IDs that hold them."""
+    return vendor_names.misspelt_vendor_names(_inputs(spark, tables_dir).vendors)
+
+
 def vendor_master_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vendor IDs on more than one master line and which line wins."""
     return analytics.vendor_master_conflicts(_inputs(spark, tables_dir).vendors_raw)
 
 
 def parse_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Amount and date texts that are present but cannot be parsed."""
-    return analytics.parse_failures(_inputs(spark, tables_dir).postings)
+    """Amount and date texts that are present but cannot be parsed, stored as a quarantine table."""
+    location = new_work_dir(spark, "quarantine")
+    sinks.publish_tables(spark, {"parse_failures": analytics.parse_failures(_inputs(spark, tables_dir).postings)}, location, register=False)
+    return sinks.read_published(spark, location, "parse_failures")
 
 
 def source_file_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -269,7 +307,7 @@ def source_file_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row of headline audit measures."""
-    return _shared(spark, tables_dir).kpis
+    return _shared(spark, tables_dir, *CHECKED_COLUMNS).kpis
 
 
 def exceptions_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -279,7 +317,7 @@ def exceptions_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def control_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Verdict and issue count per control and screen."""
-    inputs = _shared(spark, tables_dir)
+    inputs = _shared(spark, tables_dir, *CHECKED_COLUMNS)
     return reports.control_summary(inputs.flagged, inputs.breaks)
 
 
@@ -297,12 +335,12 @@ def exception_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def vendor_exception_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per vendor: postings, spend and flagged rows per check."""
-    return reports.vendor_exception_profile(_shared(spark, tables_dir).flagged)
+    return reports.vendor_exception_profile(_shared(spark, tables_dir, *CHECKED_COLUMNS).flagged)
 
 
 def account_exception_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per account: reconciliation result and exception-row counts."""
-    inputs = _shared(spark, tables_dir)
+    inputs = _shared(spark, tables_dir, *CHECKED_COLUMNS)
     return reports.account_exception_summary(inputs.recon_detail, inputs.flagged)
 
 
@@ -331,9 +369,14 @@ def union_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The whole ingestion job's rows; fails when there is no export file."""
-    rows, _, _ = exports.ingest_exports(_inputs(spark, tables_dir).export_files)
-    return rows
+    """The whole ingestion job's rows, stored with the record counts and the header check; fails when there is no export file."""
+    files = _inputs(spark, tables_dir).export_files
+    location = new_work_dir(spark, "ingested")
+    rows, _, headers = exports.ingest_exports(files)
+    sinks.publish_tables(spark, {"records": rows}, location, register=False)
+    records = sinks.read_published(spark, location, "records")
+    sinks.publish_tables(spark, {"manifest": exports.ingest_manifest(files, records), "header_check": headers}, location, register=False)
+    return records
 
 
 def ingest_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -505,14 +548,14 @@ def monetary_unit_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approval_segregation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exported postings approved by a person who raised them."""
     inputs = _inputs(spark, tables_dir)
-    return segregation.approval_segregation(exports.read_exports(inputs.export_files), inputs.posting_entries).rows
+    return _checked(segregation.approval_segregation(exports.read_exports(inputs.export_files), inputs.posting_entries))
 
 
 def vendor_maintenance_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Postings raised by the person who last recorded the vendor's bank details."""
     inputs = _inputs(spark, tables_dir)
     ledger = inputs.ledger("transaction_id", "vendor_id")
-    return segregation.vendor_maintenance_conflicts(ledger, inputs.posting_entries, inputs.bank_history).rows
+    return _checked(segregation.vendor_maintenance_conflicts(ledger, inputs.posting_entries, inputs.bank_history))
 
 
 # Deliveries over time ---------------------------------------------------------------

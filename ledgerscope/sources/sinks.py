@@ -9,9 +9,12 @@ Spark's ``Observation`` metrics, so no report is computed twice.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerscope.operators.controls import CheckResult
 from ledgerscope.sources import storage
 
 # Reports with a size bound independent of the ledger: written as one file.
@@ -42,6 +45,18 @@ def publish_tables(
     return out
 
 
+def publish_check(result: CheckResult, location: str) -> DataFrame:
+    """Store a check's flagged rows as ``location/flagged`` and its verdict and count as ``location/verdict``.
+
+    Returns the stored rows, so the check is worked out once.
+    """
+    spark = result.rows.sparkSession
+    publish_tables(spark, {"flagged": result.rows}, location, register=False)
+    rows = read_published(spark, location, "flagged")
+    publish_tables(spark, {"verdict": replace(result, rows=rows).summary()}, location, register=False)
+    return rows
+
+
 def read_published(spark: SparkSession, location: str, name: str) -> DataFrame:
     """The newest published version of table ``name``."""
     path = storage.latest_version(spark, f"{location.rstrip('/')}/{name}")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import decimal
 import math
 import os
 from collections import Counter
@@ -32,8 +31,6 @@ def normalise(value):
         if math.isnan(value):
             return "nan"
         return round(value, 6)
-    if isinstance(value, decimal.Decimal):
-        return round(float(value), 6) if value == value.to_integral_value() or True else value
     if isinstance(value, bool):
         return value
     if isinstance(value, int):

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from ledgerscope.operators import controls
 from ledgerscope.plans import jobs
+from ledgerscope.plans.inputs import AuditInputs
 
 NATIVE_JOBS = (
     "clean_transactions", "kpis", "exceptions_report", "reconcile", "duplicate_payments", "near_duplicate_payments",
@@ -22,6 +24,19 @@ def test_no_python_in_ledger_jobs(spark, small_dir, job):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan and "PythonUDF" not in plan
 
 
+def test_no_python_in_parsing_and_checks(spark, small_dir):
+    inputs = AuditInputs(spark, small_dir)
+    for rows in (inputs.clean, controls.check_uniqueness(inputs.clean).rows, controls.check_referential_integrity(inputs.clean, inputs.vendors).rows):
+        plan = _plan(rows)
+        assert "Python" not in plan and "SinglePartition" not in plan
+
+
+def test_long_memos_are_read_only_where_returned(spark, small_dir):
+    assert "description" in _plan(AuditInputs(spark, small_dir).clean)
+    assert "description" not in _plan(jobs.near_duplicate_payments(spark, small_dir))
+    assert "description" not in _plan(AuditInputs(spark, small_dir, columns=jobs.CHECKED_COLUMNS).clean)
+
+
 def test_scan_prunes_columns(spark, small_dir):
     plan = _plan(jobs.reexport_changes(spark, small_dir))
     assert "ReadSchema" in plan

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 
-from ledgerscope.session import new_work_dir
+from ledgerscope.operators.controls import check_uniqueness
+from ledgerscope.plans import jobs
+from ledgerscope.session import checkpoint_root, new_work_dir
 from ledgerscope.sources import sinks
 
 
@@ -32,3 +34,34 @@ def test_reports_keep_header_and_cells_untrimmed(spark):
         texts[name] = "".join(open(os.path.join(folder, f)).read() for f in sorted(os.listdir(folder)) if f.endswith(".csv"))
     assert texts["exceptions"].strip() == "a,b"
     assert texts["kpis"].splitlines() == ["a,b", " x ,1"]
+
+
+def test_a_check_is_stored_with_its_verdict(spark):
+    location = new_work_dir(spark, "check-test")
+    ledger = spark.createDataFrame([("T1", 1), ("T1", 2), ("T2", 3)], "transaction_id string, n int")
+    assert {r.n for r in sinks.publish_check(check_uniqueness(ledger), location).collect()} == {1, 2}
+    assert tuple(sinks.read_published(spark, location, "verdict").first()) == ("uniqueness", False, 2)
+    sinks.publish_check(check_uniqueness(ledger.where("n > 1")), location)
+    assert tuple(sinks.read_published(spark, location, "verdict").first()) == ("uniqueness", True, 0)
+
+
+def _newest(spark, purpose: str, table: str):
+    """A table that the last job of this kind stored in its work folder."""
+    root = checkpoint_root(spark)
+    runs = sorted((x for x in os.listdir(root) if x.startswith(f"{purpose}-")), key=lambda x: os.path.getmtime(os.path.join(root, x)))
+    return sinks.read_published(spark, f"{root}/{runs[-1]}", table)
+
+
+def test_jobs_store_verdicts_and_counts(spark, small_dir):
+    checks = {"check_completeness": "completeness", "check_uniqueness": "uniqueness", "check_referential_integrity": "referential_integrity",
+              "reconciliation_breaks": "reconciliation", "approval_segregation": "approval_segregation", "vendor_maintenance_conflicts": "vendor_maintenance_conflicts"}
+    for job, check in checks.items():
+        rows = getattr(jobs, job)(spark, small_dir).count()
+        assert tuple(_newest(spark, check, "verdict").first()) == (check, rows == 0, rows)
+    rows = jobs.clean_transactions(spark, small_dir).count()
+    summary = _newest(spark, "clean", "cleaning_summary")
+    assert summary.first().rows_out == rows and summary.collect() == jobs.cleaning_summary(spark, small_dir).collect()
+    assert jobs.parse_failures(spark, small_dir).count() == _newest(spark, "quarantine", "parse_failures").count() > 0
+    rows = jobs.ingest_exports(spark, small_dir).count()
+    assert _newest(spark, "ingested", "manifest").where("source_file is null").first().rows == rows
+    assert _newest(spark, "ingested", "header_check").count() > 0
