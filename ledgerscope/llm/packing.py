@@ -44,8 +44,16 @@ def encoder(definition: str) -> Callable[[str], list[int]]:
     """A function from text to ids for a tokenizer's JSON definition.
 
     Plain byte-level BPE runs in tiktoken, which gives the same ids several
-    times faster; anything else runs in tokenizers itself.
+    times faster; anything else runs in tokenizers itself, and so do texts that
+    tiktoken refuses, such as those with very long white space.
     """
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_str(definition)
+
+    def encode(text: str) -> list[int]:
+        return tokenizer.encode(text, add_special_tokens=False).ids
+
     parts = json.loads(definition)
     model, before = parts["model"], parts.get("pre_tokenizer") or {}
     plain = (
@@ -65,11 +73,15 @@ def encoder(definition: str) -> Callable[[str], list[int]]:
         special = {x["content"]: x["id"] for x in parts.get("added_tokens", [])}
         ranks = {bytes(letters[c] for c in token): number for token, number in model["vocab"].items() if token not in special}
         encoding = tiktoken.Encoding("plain", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens=special)
-        return functools.partial(encoding.encode, allowed_special="all")
-    from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_str(definition)
-    return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+        def encode_fast(text: str) -> list[int]:
+            try:
+                return encoding.encode(text, allowed_special="all")
+            except ValueError:
+                return encode(text)
+
+        return encode_fast
+    return encode
 
 
 def _tokeniser(definition: str, size: int, end_id: int):

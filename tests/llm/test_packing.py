@@ -71,3 +71,9 @@ def test_every_limit_holds(by):
     for sequence in range(chosen.max() + 1):
         own = lengths[chosen == sequence]
         assert own.sum() <= 100 and 0 < len(own) <= 4 and np.square(own).sum() <= 4000
+
+
+def test_long_white_space(spark, definition):
+    texts = {1: " " * 2_000_000, 2: "a" + "\n" * 1_000_000 + "b", 3: "<|endoftext|> \u00a0 x"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    _check(pack_documents(docs, definition, end_id=2).collect(), texts, definition, 1024)
