@@ -105,11 +105,13 @@ def train_ratio(samples: DataFrame) -> np.ndarray:
 def secrets_in(text: str, ratio: np.ndarray, least: float) -> list[tuple[int, int, int]]:
     """Known secrets, and other strings of letters and digits that look random."""
     found = known_secrets(text)
-    known = [(start, stop) for start, _, stop in found]
+    number, place, reach = len(found), 0, 0
     for match in CANDIDATE.finditer(text):
         string, start, stop = match[0], match.start(), match.end()
+        while place < number and found[place][0] < stop:
+            reach, place = max(reach, found[place][2]), place + 1
         mixed = re.search("[0-9]", string) and re.search("[A-Za-z]", string)
-        if mixed and not any(a < stop and start < b for a, b in known) and ratio[_pairs(string)].mean() >= least:
+        if mixed and reach <= start and ratio[_pairs(string)].mean() >= least:
             found.append((start, 3, stop))
     return sorted(found)
 
@@ -158,7 +160,7 @@ def _redacted(text: str | None, found: list[tuple[int, int, int]], mark: str) ->
 def ratio_from(docs: DataFrame, most: int = 20_000, id_col: str = "doc_id") -> np.ndarray:
     """Train on the labelled strings of about ``most`` documents, chosen by a hash of their id."""
     share = min(1.0, most / max(1, docs.count()))
-    chosen = docs.where(F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) < int(share * 1_000_000))
+    chosen = docs.where(F.shiftrightunsigned(F.xxhash64(id_col), 11) < int(share * (1 << 53)))
     return train_ratio(labelled_strings(chosen))
 
 

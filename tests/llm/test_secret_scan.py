@@ -6,7 +6,9 @@ import hashlib
 import random
 import re
 import string
+import time
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from ledgerscope.llm import secret_scan
@@ -59,3 +61,15 @@ def test_redaction_and_odd_rows(spark):
     assert [tuple(r) for r in cleaned] == [(1, 'a [gone]" b [gone]', "x"), (2, None, "y"), (2, "", "z")]
     assert [len(r.secrets) for r in secret_scan.find_secrets(docs, ratio).orderBy("doc_id", F.col("text").desc()).collect()] == [2, 0, 0]
     assert secret_scan.find_secrets(docs.limit(0), secret_scan.ratio_from(docs.limit(0))).count() == 0
+
+
+def test_long_lists_of_digests():
+    """Each digest is a known secret, and every other line also has an unknown one."""
+    ratio = np.full(secret_scan.STATES**2, 1.0)
+    digests = [hashlib.md5(str(i).encode()).hexdigest() for i in range(60_000)]
+    mixed = str.maketrans("0123456789abcdef", "Gh1Jk2Lm3Np4Qr5S")
+    text = "\n".join(x if i % 2 else f"{x} {x.translate(mixed)}" for i, x in enumerate(digests))
+    start = time.process_time()
+    found = secret_scan.secrets_in(text, ratio, 0.2)
+    assert time.process_time() - start < 20
+    assert [text[a:b] for a, _, b in found] == text.split() and {k for _, k, _ in found} == {2, 3}
