@@ -27,6 +27,7 @@ NAME, NUMBER, UNIT = "N", "0", "U"
 A_NAME, A_NUMBER, SPACE = r"\p{Lu}[\p{L}\p{M}'’-]*+", r"[0-9]++(?:[.,:/][0-9]++)*+", r"[\x20\t-\r]"
 JOINT = "\x1f"
 BROADCAST_WINDOWS = 1_000_000
+LEAST_WORDS = 3
 
 
 def template(text: Column) -> Column:
@@ -49,13 +50,28 @@ def _words(text: Column) -> Column:
 
 def _starts(words: Column) -> Column:
     """For each of the joined ``words``, how many words of the text stand before it."""
-    before = F.transform(words, lambda _, i: F.array_join(F.slice(words, F.lit(1), i), ""))
-    return F.transform(before, lambda text, i: i + F.length(text) - F.length(F.replace(text, F.lit(JOINT), F.lit(""))))
+    firsts = F.flatten(F.transform(words, lambda word: F.transform(F.split(word, JOINT), lambda _, i: i == 0)))
+    return F.filter(F.transform(firsts, lambda first, i: F.when(first, i)), lambda i: i.isNotNull())
 
 
-def _coded(words: Column, known: Column) -> Column:
-    """One character for each of ``words``: its place in ``known``, so that edit distances count words."""
-    digits = F.transform(words, lambda word: F.lpad(F.hex(F.array_position(known, word) + 0x10000), 8, "0"))
+def _place(form: Column, shift: Column, at: Column) -> Column:
+    """A form, a shift and a word number as one number, as Spark tells numbers apart much faster than structs."""
+    return (form.cast("long") * (1 << 31) + shift + (1 << 30)) * (1 << 31) + at
+
+
+def _distinct(places: Column) -> Column:
+    """The different ones of numbers made by :func:`_place`, taken apart again."""
+    def part(place: Column, low: int, bits: int) -> Column:
+        return F.shiftright(place, low).bitwiseAND(F.lit((1 << bits) - 1)).cast("int")
+
+    return F.transform(
+        F.array_distinct(places), lambda p: F.struct(part(p, 62, 1).alias("form"), (part(p, 31, 31) - (1 << 30)).alias("shift"), part(p, 0, 31).alias("at"))
+    )
+
+
+def _coded(words: Column) -> Column:
+    """One character for each of ``words``, one of a million by its hash, so that edit distances count words."""
+    digits = F.transform(words, lambda word: F.lpad(F.hex(F.pmod(F.xxhash64(word), F.lit(0x100000)) + 0x10000), 8, "0"))
     return F.decode(F.unhex(F.array_join(digits, "")), "UTF-32")
 
 
@@ -95,8 +111,9 @@ def find_leaks(
     ``n_changed`` (slots whose value differs from the item's).
 
     Windows with fewer than ``literal`` unchanged words say too little and are
-    left out; items without any other window, and null texts, match nothing.
-    Items with fewer than ``size`` template words match only with their own names.
+    left out.  Items without any other window are matched whole, word for word
+    but for letter case; of fewer than :data:`LEAST_WORDS` words, they match
+    nothing.  So do null texts.
     Items that share an id count as one.  Documents without an id, or sharing
     one, are searched one by one.
     """
@@ -110,6 +127,22 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     return numbered.rows_of(docs, _leaks(numbered, benchmark, 5, 80, 2).select("unit").distinct(), "left_anti", id_col, text_col)
 
 
+def _short_leaks(numbered, items: DataFrame) -> DataFrame:
+    """Documents that hold the ``items`` word for word; these have few words, so their phrases have few lengths."""
+    folded = _words(_forms(F.col("text"))[1])
+    short = items.select("item_id", F.array_join(folded, " ").alias("phrase"), F.size(folded).alias("length")).where(F.col("length") >= LEAST_WORDS)
+    lengths = [row.length for row in short.select("length").distinct().collect()]
+    words = numbered.texts.select("unit", folded.alias("words"))
+    nothing = F.lit(0).cast("long")
+    result = short.limit(0).select(nothing.alias("unit"), "item_id")
+    for length in lengths:
+        starts = F.when(F.size("words") >= length, F.sequence(F.lit(1), F.size("words") - length + 1))
+        phrases = words.select("unit", F.explode(F.transform(starts, lambda at: F.array_join(F.slice("words", at, F.lit(length)), " "))).alias("phrase"))
+        result = result.unionByName(phrases.join(short, "phrase").select("unit", "item_id"))
+    one = F.lit(1).cast("long")
+    return result.distinct().select("unit", "item_id", one.alias("n_windows"), one.alias("n_found"), nothing.alias("n_slots"), nothing.alias("n_changed"))
+
+
 def _leaks(numbered, benchmark: DataFrame, size: int, percent: int, literal: int) -> DataFrame:
     items = benchmark.where("item_id is not null and text is not null").groupBy("item_id").agg(F.min("text").alias("text"))
     index = stored(_windows(items, ["item_id"], size, literal).withColumnRenamed("place", "item_place"), "benchmark-windows")
@@ -138,18 +171,12 @@ def _leaks(numbered, benchmark: DataFrame, size: int, percent: int, literal: int
         item = F.get("template", h["form"])
         there = F.slice(F.get("given_template", h["form"]), F.greatest(h["shift"], F.lit(0)) + 1, F.size(item))
         most = F.floor(F.size(item) * (100 - percent) / 100).cast("int")
-        return F.call_function("levenshtein", _coded(item, item), _coded(there, item), most) >= 0
+        return F.call_function("levenshtein", _coded(item), _coded(there), most) >= 0
 
-    shifts = F.array_distinct(F.transform("hits", lambda h: F.struct(h["form"].alias("form"), h["shift"].alias("shift"))))
+    shifts = _distinct(F.transform("hits", lambda h: _place(h["form"], h["shift"], F.lit(0))))
     pairs = pairs.withColumn("best", F.array_max(F.array(share(0), share(1))))
     pairs = pairs.where((F.col("best.n_found") * 100 >= F.col("best.n_windows") * percent) | F.exists(shifts, near))
-    places = F.array_distinct(
-        F.flatten(
-            F.transform(
-                "hits", lambda h: F.transform(F.sequence(F.lit(0), F.lit(size - 1)), lambda j: F.struct(h["form"].alias("form"), h["shift"].alias("shift"), (h["item_place"] + j).alias("at")))
-            )
-        )
-    )
+    places = _distinct(F.flatten(F.transform("hits", lambda h: F.transform(F.sequence(F.lit(0), F.lit(size - 1)), lambda j: _place(h["form"], h["shift"], h["item_place"] + j)))))
 
     def word(texts: str, p: Column, shift: Column | int = 0) -> Column:
         return F.get(F.get(texts, p["form"]), p["at"] + shift)
@@ -177,7 +204,9 @@ def _leaks(numbered, benchmark: DataFrame, size: int, percent: int, literal: int
         .groupBy(*pair)
         .agg(F.sum("n").alias("n_slots"), F.sum("usual").alias("n_usual"), F.sum("changed").alias("n_changed"))
     )
-    return counted.where(F.col("n_usual") * 100 >= F.col("n_slots") * percent).drop("n_usual")
+    leaks = counted.where(F.col("n_usual") * 100 >= F.col("n_slots") * percent).drop("n_usual")
+    unindexed = items.join(index.select("item_id").distinct(), "item_id", "left_anti")
+    return leaks if unindexed.isEmpty() else leaks.unionByName(_short_leaks(numbered, unindexed))
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+import time
+
 from ledgerscope.llm.templates import drop_leaks, find_leaks
 
 ITEM = "then Tom had 12 apples and gave 5 of them to Ann before Tom walked 3 km home with the other apples"
@@ -61,3 +64,22 @@ def test_planted_passages(spark, medium_dir, data_root):
         planted = {(d, i) for d, text in texts.items() for i, item in items.items() if item in text}
         found = {(r.doc_id, r.item_id) for r in find_leaks(docs, benchmark).collect()}
         assert planted and found == planted
+
+
+def test_short_items_are_found_word_for_word(spark):
+    items = {10: "Who wrote Hamlet?", 11: "Is London in England?", 12: "wrote Hamlet?", 13: "12 13 14", 14: ITEM}
+    rows = [(1, "so who\nwrote HAMLET? he said"), (2, "Who wrote Macbeth?"), (3, "Is London in England?"), (None, "Who wrote Hamlet?"), (4, ""), (5, "a 12 13 14"), (6, ITEM)]
+    docs, benchmark = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(list(items.items()), "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in find_leaks(docs, benchmark).collect()} == {(1, 10), (None, 10), (3, 11), (5, 13), (6, 14)}
+    assert sorted(r.doc_id for r in drop_leaks(docs, benchmark).collect()) == [2, 4]
+
+
+def test_very_long_items(spark):
+    rng = random.Random(2)
+    words = ["".join(rng.choices("abcdefghijklm", k=rng.randint(2, 9))) for _ in range(20_000)]
+    changed = [w if i % 11 else "Other" for i, w in enumerate(words)]
+    rows = [(1, "x y " + " ".join(words)), (2, " ".join(changed)), (3, " ".join(words[500:520])), (4, " ".join(rng.sample(words, 20_000)))]
+    docs, benchmark = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(10, " ".join(words))], "item_id long, text string")
+    start = time.time()
+    assert {r.doc_id for r in find_leaks(docs, benchmark).collect()} == {1, 2}
+    assert time.time() - start < 120
