@@ -12,6 +12,7 @@ any slice comes from two prefix sums.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 from typing import NamedTuple
 
 import numpy as np
@@ -19,6 +20,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 PIECE_BYTES = 500_000
+# Longer words get a hash of their own kind: of two symbols, very long words can be
+# made up whose sums modulo 2**64 agree.
+LONG_WORD = 40
 SPACE_BYTES = (0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D)
 
 _BASE = 0x9E3779B97F4A7C15
@@ -136,7 +140,11 @@ def words_of(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> Word
         before = here[here > 0] - 1
         final[before] = inside[1:-1][before]
         begin, end = np.flatnonzero(first), np.flatnonzero(final) + 1
-        hashes.append(SliceHashes(values[part]).of(begin, end))
+        found = SliceHashes(values[part]).of(begin, end)
+        for k in np.flatnonzero(end - begin > LONG_WORD):
+            word = part[begin[k] : end[k]].tobytes()
+            found[k] = int.from_bytes(blake2b(word.lower() if lower else word, digest_size=8).digest())
+        hashes.append(found)
         starts.append(begin + low)
         ends.append(end + low)
         low = high

@@ -75,3 +75,13 @@ def test_odd_rows_and_an_empty_table(spark):
     got = sorted(tuple(r) for r in near_duplicate_groups(docs).fillna(-1).collect())
     assert got == sorted([(1, 1, 1, True), (1, 1, 1, True), (1, 1, 1, True), (-1, 1, 1, False), (4, 0, 4, True), (-1, 0, -1, True)])
     assert near_duplicate_groups(docs.limit(0)).count() == 0
+
+
+def test_long_words_of_two_letters_differ(spark):
+    """The Thue-Morse word and its complement, whose sums modulo a power of two agree."""
+    word = "a"
+    for _ in range(11):
+        word += word.translate(str.maketrans("ab", "ba"))
+    rows = [(1, word), (2, word.translate(str.maketrans("ab", "ba"))), (3, word.upper()), (4, " x " * 20 + word), (5, " x " * 20 + word.upper())]
+    got = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == {1: 1, 2: 2, 3: 1, 4: 4, 5: 4}
