@@ -9,6 +9,7 @@ that store something, such as the verdict of a check, do so when called.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerscope.operators import (
     analytics,
@@ -466,6 +467,20 @@ def screen_review_yield(spark: SparkSession, tables_dir: str) -> DataFrame:
     return review.screen_review_yield(inputs.duplicate_rows, inputs.near_pairs, latest)
 
 
+def review_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The auditors' work list: flagged postings, less what reviews have settled."""
+    inputs = _shared(spark, tables_dir, *CHECKED_COLUMNS)
+    pairs = inputs.near_pairs
+    conflicts = segregation.vendor_maintenance_conflicts(inputs.clean, inputs.posting_entries, inputs.bank_history)
+    screened = {
+        "near_duplicate_payments": pairs.select(F.explode(F.array("first_id", "second_id")).alias("transaction_id")),
+        "late_postings": screens.late_postings(inputs.clean),
+        "split_invoice_screen": payments.split_invoices(inputs.current).select(F.explode("transaction_ids").alias("transaction_id")),
+        "vendor_maintenance_conflicts": conflicts.rows,
+    }
+    return review.review_queue(inputs.flagged, screened, review.latest_review_outcomes(inputs.reviews))
+
+
 # Clusters ---------------------------------------------------------------------------
 
 
@@ -577,6 +592,14 @@ def audit_kpi_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return deliveries.kpi_history(deliveries.line_events(ledger).checkpoint(eager=True), inputs.vendors)
 
 
+def exception_lifecycle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Since when and for how many monthly audits each ledger line has failed a check."""
+    inputs = _inputs(spark, tables_dir)
+    checkpoint_root(spark)
+    ledger = inputs.ledger("transaction_id", "vendor_id", "invoice_number", "txn_date", "amount")
+    return deliveries.exception_lifecycle(deliveries.line_versions(ledger).checkpoint(eager=True), inputs.vendors)
+
+
 def parse_settings_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ledger lines that read differently with two-digit years and four-place amounts."""
     return standardise.parse_settings_impact(_inputs(spark, tables_dir).postings, date_shapes=("d/M/yy",), money_scale=4)

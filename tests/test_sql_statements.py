@@ -16,7 +16,7 @@ ODD_CORE = (
     "standardise_names", "check_uniqueness", "check_referential_integrity", "reconcile", "duplicate_payments",
     "kpis", "exceptions_report", "near_duplicate_payments", "reexport_changes", "source_file_quality",
     "split_invoice_screen", "overpayment_claims", "monetary_unit_sample", "completeness_gate", "audit_kpi_history",
-    "vendor_bank_changes", "vendor_maintenance_conflicts", "reconciliation_bridge",
+    "vendor_bank_changes", "vendor_maintenance_conflicts", "reconciliation_bridge", "exception_lifecycle",
 )
 
 
