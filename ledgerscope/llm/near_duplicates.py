@@ -195,7 +195,11 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle: int = 5, percent: int = 80, coordinates: int = 32, threshold: int = 13, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """``docs`` with one row of each group of near duplicates, the one with the smallest id, and all columns."""
+    """``docs`` with one row of each group of near duplicates, the one with the smallest id, and all columns.
+
+    Texts without words have no duplicates but rows equal in id and text; of
+    these one stays, whatever the text.  Rows without an id come last in a group.
+    """
     numbered = number_texts(docs, id_col, text_col)
     kept = _groups(numbered, shingle, percent, coordinates, threshold).where("kept")
     return numbered.rows_of(docs, kept, "left_semi", id_col, text_col)

@@ -122,23 +122,20 @@ def isotonic(totals: np.ndarray, positives: np.ndarray, at: np.ndarray) -> tuple
     return pools_array[:, 2] / pools_array[:, 0], pools_array[:, 1] / pools_array[:, 0]
 
 
-def _matrix(rows: Iterable[dict], width: int) -> np.ndarray:
-    return np.array([r["statistics"] for r in rows], float).reshape(-1, width)
-
-
 def train(samples: DataFrame, most_rows: int = 200_000, waves: int = 256, ridge: float = 1e-3, seed: int = 4) -> Model:
-    """Fit on ``statistics`` and ``label`` (0 or 1) of labelled rows.
+    """Fit on ``statistics`` and ``label`` (0 or 1) of labelled rows, told apart by ``doc_id``.
 
     Of more than ``most_rows`` samples, about that many are used, chosen by a
-    hash of their statistics; this bounds the number of partitions whose sums
+    hash of their id, so that copies of a text are thinned out alike; this bounds the number of partitions whose sums
     reach the driver.  Rows without a label are left out.  If only one label
     occurs, or none, every score is the share of label 1, or one half.
     """
-    labelled = samples.where("label in (0, 1)").select("statistics", F.col("label").cast("double").alias("label"))
+    labelled = samples.where("label in (0, 1)").select("doc_id", "statistics", F.col("label").cast("double").alias("label"))
     count = labelled.count()
     share = int(min(1.0, most_rows / max(count, 1)) * 1_000_000)
-    key = F.xxhash64("statistics")
-    chosen = labelled.where(F.pmod(key, F.lit(1_000_000)) < share).withColumn("fold", F.pmod(F.shiftright(key, 24), F.lit(FOLDS)).cast("int"))
+    # Copies share a fold, so that no model is calibrated on texts it has learnt.
+    fold = F.pmod(F.shiftright(F.xxhash64("statistics"), 24), F.lit(FOLDS)).cast("int")
+    chosen = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share).drop("doc_id").withColumn("fold", fold)
     parts = max(1, -(-min(count, most_rows) // PARTITION_ROWS))
     chosen = stored(chosen.repartition(parts), "samples")
 
@@ -220,21 +217,29 @@ def score_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     ship_package(docs.sparkSession)
     measured = stored(with_statistics(docs, [F.col(id_col).alias("doc_id"), held_out(id_col).alias("held_out")], text_col), "statistics")
     known = labels.where(~held_out(id_col)).groupBy(F.col(id_col).alias("doc_id")).agg(F.round(F.avg(label_col)).alias("label"))
-    samples = measured.where(~F.col("held_out")).join(known, "doc_id").select("statistics", "label")
+    samples = measured.where(~F.col("held_out")).join(known, "doc_id").select("doc_id", "statistics", "label")
     return score(measured, train(samples)).withColumnRenamed("doc_id", id_col)
 
 
 def train_on(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", label_col: str = "quality", text_col: str = "text") -> Model:
-    """A model from the texts of all labelled documents."""
+    """A model from the texts of all labelled documents.
+
+    Rows without an id have no label.  Rows that share one all get its label,
+    the rounded mean where it has several.  Null texts count as empty ones.
+    Without any labelled text every score is one half.
+    """
     ship_package(docs.sparkSession)
     known = labels.groupBy(F.col(id_col).alias("doc_id")).agg(F.round(F.avg(label_col)).alias("label"))
     # Statistics of all texts are cheaper to join with the labels than the texts themselves.
     measured = with_statistics(docs, [F.col(id_col).alias("doc_id")], text_col)
-    return train(stored(measured.join(known, "doc_id").select("statistics", "label"), "labelled"))
+    return train(stored(measured.join(known, "doc_id").select("doc_id", "statistics", "label"), "labelled"))
 
 
 def keep_good(docs: DataFrame, model: Model, least: float = 0.7, text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that score at least ``least``."""
+    """The rows of ``docs`` that score at least ``least``, with all their columns.
+
+    Null texts are judged as empty ones, and equal texts alike.
+    """
 
     def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_size(batches, text_col):

@@ -45,11 +45,14 @@ def resolve_revisits(records: DataFrame, bucket: str = "day") -> DataFrame:
 
     Records of one moment are ordered by id.  A record without a URL or time
     resolves nothing.  Where neither response has a validator they agree.
+    Other columns stay as they are, behind the six above.
 
     Every URL's history is searched per ``bucket`` of time, then across
     buckets, so a page that is fetched very often is spread over tasks.
     """
-    names = ["record_id", "url", "fetched_at", "status", "headers", "body"]
+    fields = ["record_id", "url", "fetched_at", "status", "headers", "body"]
+    extra = [c for c in records.columns if c not in (*fields, "source_id", "outcome")]
+    names = [*fields, *extra]
     rows = records.select(*names).withColumn("headers", _lower_names(F.col("headers")))
     full = (F.col("status") == 200) & F.col("body").isNotNull()
     keys = rows.where("url is not null and fetched_at is not null").select(
@@ -67,28 +70,32 @@ def resolve_revisits(records: DataFrame, bucket: str = "day") -> DataFrame:
     sources = near.join(far, ["page", "bucket"]).select("record_id", F.coalesce("source", "earlier").getField("record_id").alias("source_id"))
 
     # Bodies move once, to the revisits that stand for them; other records stay where they are.
-    answers = rows.where(full).select(F.col("record_id").alias("source_id"), F.col("headers").alias("old"), F.col("body").alias("old_body"))
+    answers = rows.where(full).select(F.col("record_id").alias("_source"), F.col("headers").alias("_old"), F.col("body").alias("_old_body"))
     asking = F.coalesce(F.col("status") == 304, F.lit(False))
-    joined = rows.where(asking).join(sources, "record_id", "left").join(answers, "source_id", "left")
+    asked = rows.where(asking).join(sources, "record_id", "left")
+    # Revisits without a source would all share one key, so each goes by its own id.
+    place = F.coalesce(F.col("source_id"), F.col("record_id")) == F.col("_source")
+    joined = asked.join(answers, place & (F.col("source_id") == F.col("_source")), "left")
 
     def tag(headers: str) -> Column:
         return F.regexp_replace(F.col(headers)["etag"], "^W/", "")
 
     same = (
-        F.when(tag("headers").isNotNull() & tag("old").isNotNull(), tag("headers") == tag("old"))
-        .when(F.col("headers")["last-modified"].isNotNull() & F.col("old")["last-modified"].isNotNull(), F.col("headers")["last-modified"] == F.col("old")["last-modified"])
-        .otherwise(tag("headers").isNull() & tag("old").isNull() & F.col("headers")["last-modified"].isNull() & F.col("old")["last-modified"].isNull())
+        F.when(tag("headers").isNotNull() & tag("_old").isNotNull(), tag("headers") == tag("_old"))
+        .when(F.col("headers")["last-modified"].isNotNull() & F.col("_old")["last-modified"].isNotNull(), F.col("headers")["last-modified"] == F.col("_old")["last-modified"])
+        .otherwise(tag("headers").isNull() & tag("_old").isNull() & F.col("headers")["last-modified"].isNull() & F.col("_old")["last-modified"].isNull())
     )
-    outcome = F.when(F.col("old_body").isNull(), "missing").when(same, "resolved").otherwise("changed")
+    outcome = F.when(F.col("_old_body").isNull(), "missing").when(same, "resolved").otherwise("changed")
     news = F.map_filter("headers", lambda k, _: k.isin(*UPDATABLE))
-    merged = F.map_concat(F.map_filter("old", lambda k, _: ~F.array_contains(F.map_keys(news), k)), news)
+    merged = F.map_concat(F.map_filter("_old", lambda k, _: ~F.array_contains(F.map_keys(news), k)), news)
     resolved = F.col("outcome") == "resolved"
     revisits = joined.withColumn("outcome", outcome).select(
         "record_id", "url", "fetched_at", "status",
         F.when(resolved, merged).otherwise(F.col("headers")).alias("headers"),
-        F.when(resolved, F.col("old_body")).alias("body"),
+        F.when(resolved, F.col("_old_body")).alias("body"),
         F.when(resolved, F.col("source_id")).alias("source_id"),
         "outcome",
+        *extra,
     )
     others = rows.where(~asking).select(*names, F.when(full, F.col("record_id")).alias("source_id"), F.when(full, "full").otherwise("other").alias("outcome"))
     return others.unionByName(revisits)

@@ -122,7 +122,11 @@ def find_leaks(
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the documents that :func:`find_leaks` reports."""
+    """``docs`` without the documents that :func:`find_leaks` reports, and with all columns.
+
+    Every other row stays, also null and empty texts, repeated rows and rows
+    without an id.  An empty benchmark removes nothing.
+    """
     numbered = number_texts(docs, id_col, text_col)
     return numbered.rows_of(docs, _leaks(numbered, benchmark, 5, 80, 2).select("unit").distinct(), "left_anti", id_col, text_col)
 

@@ -79,13 +79,13 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", url_c
     verdicts = fits.groupBy("url").agg(F.max(site).alias("site"), F.min(F.when(~F.col("site"), F.col("verdict"))).alias("general"))
     rows = pages.drop("host", "path", "rule", "verdict")
     return (
-        rows.join(verdicts.withColumnRenamed("url", "_url"), rows[url_col] == F.col("_url"), "left")
+        rows.join(verdicts, rows[url_col] == verdicts["url"], "left")
         .select(
             *[rows[c] for c in rows.columns],
             _lower(url_part(rows[url_col], 1)).alias("host"),
             url_part(rows[url_col], 2).alias("path"),
-            F.col("site.rule").alias("rule"),
-            F.coalesce("site.verdict", "general", F.lit(default)).alias("verdict"),
+            verdicts["site"]["rule"].alias("rule"),
+            F.coalesce(verdicts["site"]["verdict"], verdicts["general"], F.lit(default)).alias("verdict"),
         )
     )
 

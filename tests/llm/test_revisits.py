@@ -33,6 +33,8 @@ def test_revisits_take_the_latest_earlier_body(spark):
         1: ("full", 1, "old"), 2: ("resolved", 1, "old"), 3: ("full", 3, "new"), 4: ("resolved", 3, "new"), 5: ("changed", None, None),
         6: ("missing", None, None), 7: ("full", 7, "b"), 8: ("resolved", 7, "b"), 9: ("missing", None, None), 10: ("other", None, "gone"),
     }
+    wide = records.selectExpr("*", "'kept' as extra", "1 as source", "2 as old").where("record_id < 4")
+    assert {(r.extra, r.source, r.old) for r in resolve_revisits(wide).collect()} == {("kept", 1, 2)}
     assert got[2].headers == {"etag": 'W/"a"', "content-type": "text/html", "expires": "soon"} and got[10].headers == {"a": "1"}
     assert resolve_revisits(records.limit(0)).count() == 0
 

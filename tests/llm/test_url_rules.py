@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 from ledgerscope.llm import url_rules
@@ -39,3 +40,22 @@ def test_pattern_rules_and_odd_tables(spark):
     assert len(got) == 2 * len(urls) and all(r.verdict == urls[r.url] and r.rule is None for r in got)
     assert url_rules.judge_urls(pages.limit(0), rules).count() == 0
     assert {r.verdict for r in url_rules.judge_urls(pages, rules.limit(0), default="block").collect()} == {"block"}
+
+
+def test_columns_named_like_inner_ones(spark):
+    pages = spark.createDataFrame([("http://a.com/ads/1", "s", "g", "t")], "url string, site string, general string, token string")
+    row = url_rules.judge_urls(pages, url_rules.standard_rules(spark)).first()
+    assert (row.site, row.general, row.token, row.verdict) == ("s", "g", "t", "block")
+
+
+def test_pattern_rules_one_by_one(spark):
+    """Every standard pattern tried on every URL, made up from the words of the rules."""
+    rng = random.Random(4)
+    words = ["ads", "adult", "education", "casino", "login", "a", "roads", "ADS", "x1"]
+    urls = sorted({f"http://{rng.choice(words)}.com" + "".join(rng.choice("/-_.?=") + rng.choice(words) for _ in range(rng.randint(0, 4))) for _ in range(400)})
+    pages = spark.createDataFrame([(u,) for u in urls], "url string")
+    got = {r.url: (r.rule, r.verdict) for r in url_rules.judge_urls(pages, url_rules.standard_rules(spark)).collect()}
+    for url in urls:
+        host, rest = re.match(r"http(://[^/?#]*)(.*)", url).groups()
+        fits = {verdict for verdict, pattern in url_rules.PATTERN_RULES if re.search(pattern.replace("^", "(?:[^A-Za-z0-9]|$)"), host.lower() + rest)}
+        assert got[url] == (None, min(fits, default="allow"))
