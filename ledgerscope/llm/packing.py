@@ -47,12 +47,15 @@ def encoder(definition: str) -> Callable[[str], list[int]]:
     times faster; anything else runs in tokenizers itself, and so do texts that
     tiktoken refuses, such as those with very long white space.
     """
-    from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_str(definition)
+    @functools.cache
+    def tokenizer():
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_str(definition)
 
     def encode(text: str) -> list[int]:
-        return tokenizer.encode(text, add_special_tokens=False).ids
+        return tokenizer().encode(text, add_special_tokens=False).ids
 
     parts = json.loads(definition)
     model, before = parts["model"], parts.get("pre_tokenizer") or {}
