@@ -21,6 +21,7 @@ from ledgerscope.operators import (
     deliveries,
     forecast,
     graph,
+    keying,
     learning,
     numbering,
     payments,
@@ -30,6 +31,7 @@ from ledgerscope.operators import (
     screens,
     seeding,
     segregation,
+    spend_shifts,
     standardise,
     vendor_names,
 )
@@ -421,6 +423,17 @@ def incremental_ledger_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.current()
 
 
+def compact_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored ledger after a first load, a merge of the last month's deliveries, and compaction into one version."""
+    store = LedgerStore(spark, new_work_dir(spark, "ledger-store"))
+    postings = _inputs(spark, tables_dir).postings
+    last_month = postings.agg(F.date_trunc("month", F.max("exported_at")).cast("timestamp_ntz")).first()[0]
+    store.apply(postings.where(F.col("exported_at") < F.lit(last_month)))
+    store.apply(postings)
+    store.compact()
+    return store.current()
+
+
 # Approximate aggregates -----------------------------------------------------------
 
 
@@ -515,7 +528,9 @@ def duplicate_review_classifier(spark: SparkSession, tables_dir: str) -> DataFra
 
 def posting_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unsupervised anomaly score for every posting with an amount."""
-    return anomaly.posting_anomaly_scores(_shared(spark, tables_dir).clean)
+    columns = ("transaction_id", "vendor_id", "txn_date", "amount", "gl_account")
+    inputs = _shared(spark, tables_dir, *columns)
+    return anomaly.posting_anomaly_scores(inputs.clean, inputs.vendors)
 
 
 def vendor_spend_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -524,6 +539,14 @@ def vendor_spend_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecast.vendor_spend_forecast(inputs.clean, inputs.vendors)
 
 
+def vendor_spend_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vendors whose monthly spend moved to another level, and when."""
+    inputs = _inputs(spark, tables_dir)
+    checkpoint_root(spark)
+    ledger = standardise.latest_export(inputs.ledger("vendor_id", "txn_date", "amount")).checkpoint(eager=True)
+    return spend_shifts.vendor_spend_shifts(ledger, inputs.vendors)
+
+
 def round_amount_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Postings for whole multiples of 100."""
     return screens.round_amount_payments(_inputs(spark, tables_dir).clean)
@@ -573,6 +596,11 @@ def vendor_maintenance_conflicts(spark: SparkSession, tables_dir: str) -> DataFr
     return _checked(segregation.vendor_maintenance_conflicts(ledger, inputs.posting_entries, inputs.bank_history))
 
 
+def keying_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bursts of entries that one person keyed without a longer break."""
+    return keying.keying_sessions(_inputs(spark, tables_dir).posting_entries)
+
+
 # Deliveries over time ---------------------------------------------------------------
 
 

@@ -53,7 +53,7 @@ def test_classifier_holdout_auc_and_rows(spark, inputs):
 
 
 def test_anomaly_scores_cover_priced_rows(inputs):
-    scored = anomaly.posting_anomaly_scores(inputs.clean)
+    scored = anomaly.posting_anomaly_scores(inputs.clean, inputs.vendors)
     stats = scored.agg(F.count(F.lit(1)).alias("n"), F.min("anomaly_score").alias("lo"), F.max("anomaly_score").alias("hi")).collect()[0]
     assert stats.n == inputs.clean.where(F.col("amount").isNotNull()).count()
     assert 0.0 <= stats.lo and stats.hi < 1.0
@@ -65,3 +65,19 @@ def test_forecast_after_ledger_end(inputs):
     rows = out.collect()
     assert rows and all(r.month > last_export and r.forecast_spend >= 0 for r in rows)
     assert {r.horizon for r in rows} == {1, 2, 3}
+
+
+def test_anomaly_scores_use_the_vendor_master(spark):
+    """Made-up vendors that always charge the same: one far above its category, one not in the master."""
+    rows = [(f"f-{v}", k, f"V{v}", 100_000 if v == 9 else 100 + v) for v in range(12) for k in range(20)]
+    clean = spark.createDataFrame(rows, "source_file string, line_no long, vendor_id string, amount long").selectExpr(
+        "source_file", "line_no", "timestamp_ntz'2024-02-01' as exported_at", "'T' as transaction_id", "vendor_id", "'6000' as gl_account",
+        "cast(amount as decimal(18,2)) as amount", "timestamp_ntz'2024-01-20' as txn_date",
+    )
+    vendors = spark.createDataFrame([(f"V{v}", "Travel" if v % 2 else " TRAVEL ") for v in range(11)] + [(None, "IT")], "vendor_id string, category string")
+    scored = anomaly.posting_anomaly_scores(clean, vendors)
+    assert scored.count() == len(rows)
+    by_vendor = {r.vendor_id: r for r in scored.where("line_no = 0").collect()}
+    ordered = sorted(by_vendor, key=lambda v: -by_vendor[v].anomaly_score)
+    assert set(ordered[:2]) == {"V9", "V11"}
+    assert by_vendor["V11"].amount_z_category == 0 < by_vendor["V9"].amount_z_category

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerscope.functions import parse_amount, parse_date
@@ -86,3 +87,37 @@ def test_ledger_store_latest_export_wins_and_reapply_is_noop(spark):
     assert store.apply(postings) == 0
     assert store.applied().count() == 3
     assert {(r.source_file, r.line_no): r.amount for r in store.current().collect()} == final
+
+
+def test_compaction_keeps_the_ledger_and_survives_a_stop(spark, monkeypatch):
+    e1, e2, e3 = (dt.datetime(2024, month, 1) for month in (1, 2, 3))
+    rows = [(f"T{k}", "V1", "I1", "2024-01-01", f"{k}.00", "GBP", "6000", "a", f"f{k % 3}", k, at) for k in range(9) for at in (e1, e2)]
+    postings = spark.createDataFrame(rows, RAW)
+    store = LedgerStore(spark, new_work_dir(spark, "store-test"))
+
+    def ledger():
+        return sorted(tuple(str(v) for v in r) for r in store.current().collect())
+
+    assert store.compact() is None and ledger() == []
+    store.apply(postings.where(F.col("exported_at") == e2))
+    assert store.compact() is None
+    store.apply(postings)
+    before, reading = ledger(), store.current()
+
+    def stop(name, replaces):
+        raise InterruptedError
+
+    with monkeypatch.context() as stopped, pytest.raises(InterruptedError):
+        stopped.setattr(store, "_list_snapshot", stop)
+        store.compact()
+    assert len(store.versions()) == 2 and ledger() == before
+
+    snapshot = store.compact()
+    assert store.versions() == [snapshot] and ledger() == before
+    assert reading.count() == len(before)
+    assert store.apply(postings) == 0
+    late = [("T1", "V1", "I1", "2024-01-01", "99.00", "GBP", "6000", "a", "f1", 1, e3)]
+    assert store.apply(spark.createDataFrame(late, RAW)) == 1
+    after = ledger()
+    assert len(after) == len(before) and len(store.versions()) == 2
+    assert store.compact() != snapshot and len(store.versions()) == 1 and ledger() == after
