@@ -1,9 +1,9 @@
 """Removal of byte strings that occur earlier in a corpus, by suffix sorting.
 
 Suffixes are sorted deep-shallow: a multikey sort orders them by their first
-eight-byte words, and groups that still agree go to blind tries, which look
-only at the words where a group branches and skip those it has in common.
-Suffixes that stay together to the full length are copies of one string, and
+eight-byte words, and groups that still agree go to blind tries, which know a
+suffix only by where it leaves another one's path and with which byte.
+Suffixes that stay on one path to the full length are copies of one string, and
 all but the earliest are removed.
 
 Which suffixes are worth sorting is found by :mod:`ledgerscope.llm.repeats`.
@@ -24,55 +24,78 @@ from ledgerscope.llm.rows import by_size, number_texts
 
 WORD = 8
 SHALLOW_WORDS = 2
+BYTE_STARTS = np.uint64(1) << np.arange(8, 64, 8, dtype=np.uint64)  # least numbers of 2 to 8 bytes
 KEPT_FIELDS = "unit long, n_bytes long, n_removed long, n_spans long, kept binary"
 
 
+def _common_lengths(words: np.ndarray, first: np.ndarray, second: np.ndarray, known: np.ndarray, length: int) -> np.ndarray:
+    """How many of ``length`` bytes the suffixes at ``first`` and ``second`` share, given that they share ``known``."""
+    shared, last = known.copy(), max(length - WORD, 0)
+    mask = np.uint64((0xFFFFFFFFFFFFFFFF << 8 * max(WORD - length, 0)) & 0xFFFFFFFFFFFFFFFF)
+    open_pairs = np.flatnonzero((first != second) & (known < length))
+    shared[first == second] = length
+    while len(open_pairs):
+        at = np.minimum(shared[open_pairs], last)
+        unlike = (words[first[open_pairs] + at] ^ words[second[open_pairs] + at]) & mask
+        apart = unlike != 0
+        leading = 7 - np.searchsorted(BYTE_STARTS, unlike[apart].astype(np.uint64), "right")
+        shared[open_pairs[apart]] = at[apart] + leading
+        shared[open_pairs[~apart]] = np.where(at[~apart] == last, length, at[~apart] + WORD)
+        open_pairs = open_pairs[~apart & (at < last)]
+    return shared
+
+
 def sort_suffixes(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Order of the suffixes at ``starts`` by their first ``length`` bytes, and where a new string begins in it.
 
     Equal suffixes keep the order they come in.
+
+    The blind tries of all groups grow together, one path a round: a group's
+    first suffix is the path, and each other one branches off at a depth, to the
+    left or right, by one byte.  Depth, side and byte give its place.  Suffixes
+    that branch off alike are the next round's groups and are compared from
+    there on, so no byte of a suffix is read twice.
     """
     padded = np.concatenate((data, np.zeros(WORD, np.uint8)))
     words = np.ndarray(len(data), ">u8", padded, strides=(1,))
-    depths = [min(d, max(length - WORD, 0)) for d in range(0, length, WORD)]
-    mask = np.uint64(0xFFFFFFFFFFFFFFFF) if length >= WORD else np.uint64((0xFFFFFFFFFFFFFFFF << 8 * (WORD - length)) & 0xFFFFFFFFFFFFFFFF)
-
-    def at(depth: int, rows: np.ndarray) -> np.ndarray:
-        return words[starts[rows] + depth].astype(np.uint64) & mask
-
     order = np.arange(len(starts))
-    new = np.zeros(len(starts), bool)
-    new[:1] = True
+    new = np.zeros(len(starts) + 1, bool)  # the last one closes the order
+    new[[0, -1]] = True
 
-    def split(places: np.ndarray, keys: np.ndarray) -> None:
+    def split(places: np.ndarray, keys: np.ndarray) -> np.ndarray:
         """Sort the suffixes at these places of the order by key within their groups, and mark new groups."""
-        group = np.cumsum(new)[places]
+        group = np.cumsum(new[places])
         by = np.lexsort((keys, group))
         order[places] = order[places][by]
         keys, group = keys[by], group[by]
         new[places[1:]] |= (keys[1:] != keys[:-1]) | (group[1:] != group[:-1])
-
-    def grouped() -> np.ndarray:
-        """Places whose group has two or more suffixes."""
-        return np.flatnonzero(~(new & np.append(new[1:], True)))
-
-    for depth in depths[:SHALLOW_WORDS]:
-        places = grouped()
-        if len(places):
-            split(places, at(depth, order[places]))
-    places = grouped()
-    for depth in depths[SHALLOW_WORDS:]:
-        if not len(places):
-            break
-        keys = at(depth, order[places])
-        heads = np.flatnonzero(new[places])
-        sizes = np.diff(np.append(heads, len(places)))
-        branches = np.logical_or.reduceat(keys != np.repeat(keys[heads], sizes), heads)
-        if branches.any():
-            chosen = np.repeat(branches, sizes)
-            split(places[chosen], keys[chosen])
-            places = grouped()
-    return order, new
+        return by
+
+    def grouped(places: np.ndarray) -> np.ndarray:
+        """Which of these places have a group of two or more suffixes."""
+        return ~(new[places] & new[places + 1])
+
+    shallow = min(SHALLOW_WORDS, length // WORD)
+    places = np.flatnonzero(grouped(order))
+    for depth in range(0, shallow * WORD, WORD):
+        split(places, words[starts[order[places]] + depth].astype(np.uint64))
+        places = places[grouped(places)]
+
+    known = np.full(len(places), shallow * WORD)
+    on_path = (length + 1) * 256
+    while len(places):
+        paths = np.flatnonzero(new[places])
+        suffix = starts[order[places]]
+        path = np.repeat(suffix[paths], np.diff(np.append(paths, len(places))))
+        depth = _common_lengths(words, suffix, path, known, length)
+        byte, path_byte = padded[suffix + depth].astype(np.int64), padded[path + depth]
+        # To the left of a path the higher branches come first, to its right the lower ones.
+        keys = np.where(byte < path_byte, depth * 256 + byte, 2 * on_path - depth * 256 + byte)
+        keys[depth == length] = on_path
+        by = split(places, keys)
+        more = (keys[by] != on_path) & grouped(places)
+        places, known = places[more], depth[by][more] + 1
+    return order, new[:-1]
 
 
 def _resolver(length: int):

@@ -6,6 +6,7 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 
 from ledgerscope.llm import passage_automata, repeats, suffix_sorting
@@ -114,3 +115,21 @@ def test_digests_of_the_queries(spark, small_dir):
     assert got == {k: (*v[:3], hashlib.sha256(v[3]).hexdigest()) for k, v in _bytes_left(docs, 100).items()}
     got = {r.doc_id: tuple(r)[1:] for r in passage_automata.repeated_passage_removal(spark, small_dir).collect()}
     assert got == {k: (*v[:2], hashlib.sha256(v[2].encode()).hexdigest()) for k, v in _words_left(docs, 13).items()}
+
+
+@pytest.mark.parametrize("length", [1, 5, 8, 13, 16, 40, 100])
+def test_suffixes_are_sorted_and_equal_ones_keep_their_order(length):
+    rng = random.Random(length)
+    unit = bytes(rng.choices(range(256), k=30))
+    parts = [unit * 5, b"ab" * 200, bytes(500), b"\xff" * 150, bytes(rng.choices(b"ab", k=600))]
+    for _ in range(40):
+        edited = bytearray(unit * 5)
+        edited[rng.randrange(len(edited))] = rng.choice((0, 1, 127, 128, 255))
+        parts.append(bytes(edited))
+    text = b"".join(parts)
+    starts = rng.sample(range(len(text) - length + 1), len(text) - length + 1)
+    order, new = suffix_sorting.sort_suffixes(np.frombuffer(text, np.uint8), np.array(starts), length)
+    strings = [text[i : i + length] for i in starts]
+    assert order.tolist() == sorted(range(len(starts)), key=strings.__getitem__)
+    assert new.tolist() == [k == 0 or strings[order[k]] != strings[order[k - 1]] for k in range(len(order))]
+    assert all(len(x) == 0 for x in suffix_sorting.sort_suffixes(np.zeros(0, np.uint8), np.zeros(0, np.int64), length))
