@@ -4,8 +4,10 @@ Every text is posted under its (coordinate, value) pairs.  Two texts that agree
 in ``threshold`` of the ``coordinates`` must share one of their rarest
 ``coordinates - threshold + 1`` pairs, so the other posts are skipped, and with
 them the lists that common phrases fill.  Texts connected by the remaining
-lists form groups; within a group collisions are counted over whole signatures,
-and pairs above the threshold are confirmed on full shingle sets.
+lists form groups.  Within a group collisions are counted by merging each text's
+shortest lists; the longer ones are only asked about the texts found there.
+Texts with a partner above the threshold are then read, and the pairs confirmed
+on full shingle sets.
 
 Equal sets are joined by hash beforehand, so copies never meet as pairs.  Large
 groups are compared in blocks, and each comparison returns only enough links to
@@ -78,16 +80,42 @@ def _sketcher(size: int, coordinates: int):
     return sketch
 
 
+def _partners(signatures: np.ndarray, threshold: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Texts, each with the later ones that agree with it in ``threshold`` coordinates or more.
+
+    A list holds the texts with one value in one coordinate.  Partners share one
+    of a text's shortest lists, so only these are merged.
+    """
+    count, coordinates = signatures.shape
+    lists = np.argsort(signatures, axis=0, kind="stable").T
+    values = np.take_along_axis(signatures.T, lists, 1)
+    ends = np.ones((coordinates, count), bool)
+    ends[:, :-1] = values[:, 1:] != values[:, :-1]
+    places = np.arange(count)
+    stops = np.minimum.accumulate(np.where(ends, places + 1, count)[:, ::-1], 1)[:, ::-1]
+    after, stop = np.zeros((2, coordinates, count), np.int64)
+    np.put_along_axis(after, lists, np.broadcast_to(places + 1, lists.shape), 1)
+    np.put_along_axis(stop, lists, stops, 1)
+    later = stop - after
+    merged = coordinates - threshold + 1
+    for k in np.flatnonzero((later > 0).sum(0) >= threshold):
+        by_length = np.argsort(later[:, k])
+        collisions = np.bincount(np.concatenate([lists[c, after[c, k] : stop[c, k]] for c in by_length[:merged]]), minlength=count)
+        found = np.flatnonzero(collisions)
+        longer = by_length[merged:]
+        total = collisions[found] + (signatures[np.ix_(found, longer)] == signatures[k, longer]).sum(1)
+        if (total >= threshold).any():
+            yield int(k), found[total >= threshold]
+
+
 def _links(signatures: np.ndarray, hashes: np.ndarray, offsets: np.ndarray, threshold: int, percent: int) -> list[tuple[int, int]]:
     """Confirmed links that hold together every group of texts connected by links."""
-    count = len(signatures)
-    group = np.arange(count)
+    group = np.arange(len(signatures))
     vocabulary, codes = np.unique(hashes, return_inverse=True)
     sizes = np.diff(offsets)
     marks = np.zeros(len(vocabulary), np.int64)
     found = []
-    for k in range(count - 1):
-        others = np.flatnonzero((signatures[k + 1 :] == signatures[k]).sum(1) >= threshold) + k + 1
+    for k, others in _partners(signatures, threshold):
         if not (group[others] != group[k]).any():
             continue
         own = codes[offsets[k] : offsets[k + 1]]
@@ -101,18 +129,39 @@ def _links(signatures: np.ndarray, hashes: np.ndarray, offsets: np.ndarray, thre
     return found
 
 
+def _cells(table: pa.Table) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Each cell's rows, in one chunk, and their signatures."""
+    cells = table["cell"].to_numpy()
+    bounds = np.flatnonzero(np.concatenate(([True], cells[1:] != cells[:-1], [True])))
+    for low, high in zip(bounds[:-1], bounds[1:]):
+        part = table.slice(low, high - low).combine_chunks()
+        yield part, part["signature"].chunk(0).flatten().to_numpy().reshape(high - low, -1)
+
+
+def _partnered(threshold: int):
+    def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The rows that have a partner in their cell."""
+        for table in whole_groups(batches, "cell"):
+            for part, signatures in _cells(table):
+                some = np.zeros(len(signatures), bool)
+                for k, others in _partners(signatures, threshold):
+                    some[k] = some[others] = True
+                    if some.all():
+                        break
+                if some.any():
+                    yield from part.select(["cell", "unit"]).filter(pa.array(some)).to_batches()
+
+    return find
+
+
 def _comparer(size: int, threshold: int, percent: int):
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "cell"):
-            cells = table["cell"].to_numpy()
-            bounds = np.flatnonzero(np.concatenate(([True], cells[1:] != cells[:-1], [True])))
-            units = table["unit"].to_numpy()
             links = []
-            for low, high in zip(bounds[:-1], bounds[1:]):
-                part = table.slice(low, high - low).combine_chunks()
+            for part, signatures in _cells(table):
                 hashes, offsets = shingle_sets(part["text"].chunk(0), size)
-                signatures = part["signature"].chunk(0).flatten().to_numpy().reshape(high - low, -1)
-                links += [(units[low + a], units[low + b]) for a, b in _links(signatures, hashes, offsets, threshold, percent)]
+                units = part["unit"].to_numpy()
+                links += [(units[a], units[b]) for a, b in _links(signatures, hashes, offsets, threshold, percent)]
             src, dst = np.array(links, np.int64).reshape(-1, 2).T
             yield pa.RecordBatch.from_arrays([pa.array(src), pa.array(dst)], ["src", "dst"])
 
@@ -154,7 +203,14 @@ def _groups(numbered: Texts, shingle: int, percent: int, coordinates: int, thres
         .select("unit", "group", "own", F.explode(F.expr("sequence(0, blocks - 1)")).alias("other"))
         .select("unit", F.xxhash64("group", F.least("own", "other"), F.greatest("own", "other")).alias("cell"))
     )
-    asked = cells.groupBy("unit").agg(F.collect_list("cell").alias("cells"))
+    partnered = (
+        cells.join(firsts, "unit")
+        .select("cell", "unit", "signature")
+        .repartition("cell")
+        .sortWithinPartitions("cell")
+        .mapInArrow(_partnered(threshold), "cell long, unit long")
+    )
+    asked = partnered.groupBy("unit").agg(F.collect_list("cell").alias("cells"))
     compared = (
         numbered.texts.join(asked, "unit")
         .join(firsts, "unit")

@@ -5,6 +5,9 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
+
+from ledgerscope.llm import near_duplicates
 from ledgerscope.llm.near_duplicates import near_duplicate_documents, near_duplicate_groups
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -85,3 +88,13 @@ def test_long_words_of_two_letters_differ(spark):
     rows = [(1, word), (2, word.translate(str.maketrans("ab", "ba"))), (3, word.upper()), (4, " x " * 20 + word), (5, " x " * 20 + word.upper())]
     got = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r.doc_id: r.component_id for r in got} == {1: 1, 2: 2, 3: 1, 4: 4, 5: 4}
+
+
+def test_collisions_counted_list_by_list_equal_all_pairs():
+    rng = np.random.default_rng(7)
+    for texts, values, threshold in ((1, 3, 1), (2, 1, 8), (60, 3, 5), (90, 2, 6), (200, 5, 4), (40, 1, 8), (50, 40, 1)):
+        signatures = rng.integers(-values, values, (texts, 8)).astype(np.int32)
+        signatures[texts // 2 :: 3] = signatures[0]
+        got = {(k, int(other)) for k, others in near_duplicates._partners(signatures, threshold) for other in others}
+        equal = (signatures[:, None] == signatures[None]).sum(2) >= threshold
+        assert got == {(a, b) for a in range(texts) for b in range(a + 1, texts) if equal[a, b]}
