@@ -7,7 +7,7 @@ import uuid
 import zipfile
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for: adaptive execution (coalescing, skew-join
 # splitting), UTC session time so timestamp_ntz formatting is stable, and ANSI
@@ -33,6 +33,16 @@ def build_session(app_name: str = "ledgerscope", master: str | None = None, conf
     return builder.getOrCreate()
 
 
+def spread(df: DataFrame, *columns: str) -> DataFrame:
+    """``df`` hash-partitioned on ``columns`` into all of ``spark.sql.shuffle.partitions``.
+
+    Adaptive execution merges partitions by their compressed size.  Rows that
+    compress very well, or grow much in the next step, would then end up by the
+    million in one task; partitions of a stated number are left as they are.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

@@ -43,6 +43,12 @@ def test_names_match_all_pairs(spark):
         assert len(got) == len(_pairs(vendors, most))
 
 
+def test_shortened_names_are_not_broadcast(spark, small_dir):
+    """A small master still has hundreds of shortened forms per name."""
+    plan = jobs.misspelt_vendor_names(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_names_of_the_master(spark, small_dir):
     vendors = [(r.vendor_id, r.vendor_name) for r in jobs.clean_vendors(spark, small_dir).collect()]
     got = {(r.first_name, r.second_name, r.distance, tuple(r.first_ids), tuple(r.second_ids)) for r in jobs.misspelt_vendor_names(spark, small_dir).collect()}
