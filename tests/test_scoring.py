@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerscope.operators import anomaly, forecast, learning, review
+from ledgerscope.plans import jobs
 from ledgerscope.plans.inputs import AuditInputs
 from ledgerscope.session import new_work_dir
 
@@ -81,3 +82,10 @@ def test_anomaly_scores_use_the_vendor_master(spark):
     ordered = sorted(by_vendor, key=lambda v: -by_vendor[v].anomaly_score)
     assert set(ordered[:2]) == {"V9", "V11"}
     assert by_vendor["V11"].amount_z_category == 0 < by_vendor["V9"].amount_z_category
+
+
+def test_classifier_leaves_nothing_cached(spark, small_dir):
+    cached = spark.sparkContext._jsc.getPersistentRDDs
+    before = set(cached().keySet())
+    jobs.duplicate_review_classifier(spark, small_dir)
+    assert set(cached().keySet()) <= before
