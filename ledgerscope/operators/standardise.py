@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerscope.functions import clean_name, parse_amount, parse_date, strip_ws
 from ledgerscope.functions.dates import parse_date_shapes
+from ledgerscope.session import spread
 
 CLEAN_COLUMNS = (
     "transaction_id",
@@ -64,8 +65,8 @@ def drop_exact_duplicates(df: DataFrame) -> DataFrame:
     """Keep one row per group of rows equal in every column (NULL equals NULL).
 
     The same posting in two files or under two export times differs in those
-    columns and so is kept twice.  Runs as a partial (map-side) de-duplication
-    followed by one hash shuffle on the whole row.
+    columns and so is kept twice.  Lines that :func:`~ledgerscope.session.spread`
+    has brought together by their position need no further shuffle.
     """
     return df.distinct()
 
@@ -110,15 +111,16 @@ def clean_transactions(postings: DataFrame, columns: tuple[str, ...] = CLEAN_COL
     has the same rows as the full one.
     """
     kept = tuple(dict.fromkeys((*columns, *ROW_KEY)))
-    return drop_exact_duplicates(parse_postings(postings.repartition(*ROW_KEY), kept))
+    return drop_exact_duplicates(parse_postings(spread(postings, *ROW_KEY), kept))
 
 
 def latest_export(clean: DataFrame) -> DataFrame:
     """The ledger as it stands now: per (source_file, line_no), the row of its latest export.
 
-    A grouped ``max_by`` reduces each line's exports before the shuffle.
+    Lines are brought together first: most have one export, so reducing them
+    before the shuffle would only sort, and spill, the whole ledger once more.
     """
-    latest = clean.groupBy("source_file", "line_no").agg(
+    latest = spread(clean, "source_file", "line_no").groupBy("source_file", "line_no").agg(
         F.max_by(F.struct(*clean.columns), F.col("exported_at")).alias("_row")
     )
     return latest.select("_row.*")

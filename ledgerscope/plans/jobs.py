@@ -37,7 +37,7 @@ from ledgerscope.operators import (
 )
 from ledgerscope.plans.inputs import AuditInputs
 from ledgerscope.plans import audit
-from ledgerscope.session import new_work_dir, stored
+from ledgerscope.session import new_work_dir, spread, stored
 from ledgerscope.sources import exports, sinks
 from ledgerscope.sources.ledger_store import LedgerStore
 
@@ -102,7 +102,7 @@ def trim_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def drop_exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw ledger lines with exact repeats removed."""
-    return standardise.drop_exact_duplicates(_inputs(spark, tables_dir).postings)
+    return standardise.drop_exact_duplicates(spread(_inputs(spark, tables_dir).postings, *standardise.ROW_KEY))
 
 
 def cleaning_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

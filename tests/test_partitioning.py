@@ -17,3 +17,10 @@ def test_same_result_for_any_partition_count(spark, small_dir, job):
         finally:
             spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert results[0] == results[1]
+
+
+def test_repeated_lines_are_only_reduced_once_together(spark, small_dir):
+    """Reducing before the shuffle would hold, and spill, nearly every line for nothing."""
+    plan = jobs.drop_exact_duplicates(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    exchanges = [line for line in plan.splitlines() if "Exchange" in line]
+    assert len(exchanges) == 1 and "HashAggregate" not in plan[plan.index(exchanges[0]):]
