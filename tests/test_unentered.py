@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from ledgerscope.session import new_work_dir
-from ledgerscope.streaming.unentered import start_unentered_postings
+from ledgerscope.streaming.unentered import first_events, overdue, posting_events, start_unentered_postings
 
 POSTINGS = "transaction_id string, source_file string, line_no long, exported_at timestamp_ntz"
 ENTRIES = "transaction_id string, raised_at timestamp_ntz"
@@ -46,3 +46,12 @@ def test_alerts_once_and_after_a_restart(spark):
     arrive("entries", ENTRIES, [("never", _at(20)), (None, _at(20))])
     arrive("postings", POSTINGS, [("never", "d", 1, _at(20)), (None, "d", 2, _at(20))])
     assert _run(spark, work) == sorted([*first, ("again", _at(1), "b", 7)])
+
+
+def test_overdue_postings_are_found_without_python_per_posting(spark, capsys):
+    postings = spark.createDataFrame([("a", "f", 2, _at(0)), ("a", "f", 1, _at(0)), ("b", "f", 3, _at(0)), ("c", "f", 4, _at(2))], POSTINGS)
+    entries = spark.createDataFrame([("b", _at(3)), ("a", _at(4))], ENTRIES)
+    late = overdue(first_events(posting_events(postings, entries)), dt.timedelta(days=3), _at(4))
+    assert [tuple(r) for r in late.collect()] == [("a", _at(0), "f", 1)]
+    late.explain()
+    assert "Pandas" not in capsys.readouterr().out
