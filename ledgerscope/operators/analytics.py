@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerscope.functions import clean_name, is_blank, parse_amount, parse_date, strip_ws
+from ledgerscope.operators.standardise import ROW_KEY
+from ledgerscope.session import spread
 
 MONEY = "decimal(38,2)"
 
@@ -154,11 +156,12 @@ def parse_failures(postings: DataFrame) -> DataFrame:
 def source_file_quality(postings: DataFrame) -> DataFrame:
     """Scorecard per export file over raw lines, repeats counted.
 
-    Rows are first grouped by their full content (partial aggregation keeps
-    repeats cheap), then each distinct row contributes its multiplicity to its
-    file's counts, so ``repeated_rows`` needs no second pass.
+    Rows are first grouped by their full content, then each distinct row
+    contributes its multiplicity to its file's counts, so ``repeated_rows``
+    needs no second pass.  Lines are brought together by their position before
+    that: few repeat, and reducing them earlier would hold nearly all for nothing.
     """
-    distinct_rows = postings.groupBy(*postings.columns).agg(F.count(F.lit(1)).alias("_m"))
+    distinct_rows = spread(postings, *ROW_KEY).groupBy(*postings.columns).agg(F.count(F.lit(1)).alias("_m"))
     amount_missing = is_blank(F.col("amount"))
     date_missing = is_blank(F.col("txn_date"))
     m = F.col("_m")

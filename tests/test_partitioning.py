@@ -48,7 +48,7 @@ def test_tasks_hold_no_more_of_a_longer_ledger(spark, small_dir, monkeypatch):
     assert session.spread(spark.createDataFrame([(1,)], "line_no int"), "line_no").rdd.getNumPartitions() == 8
 
 
-@pytest.mark.parametrize("job", ["vendor_maintenance_conflicts", "approx_heavy_vendors", "approx_distinct_vendors", "benford_by_account"])
+@pytest.mark.parametrize("job", ["vendor_maintenance_conflicts", "approx_heavy_vendors", "approx_distinct_vendors", "benford_by_account", "source_file_quality"])
 def test_task_memory_of_jobs_is_bounded(spark, small_dir, monkeypatch, job):
     monkeypatch.setattr(session, "SPREAD_BYTES", os.path.getsize(f"{small_dir}/ap_postings.parquet") // 20)
     monkeypatch.setattr(jobs, "_checked", lambda result: result.rows)
