@@ -53,12 +53,19 @@ class LedgerStore:
             logged = logged.unionByName(snapshots.select("version")).join(replaced, "version", "left_anti")
         return sorted(r.version for r in logged.collect())
 
+    def _is_snapshot(self, version: str) -> bool:
+        if not storage.exists(self.spark, self.snapshot_path):
+            return False
+        return not self.spark.read.schema(SNAPSHOT_SCHEMA).parquet(self.snapshot_path).where(F.col("version") == version).isEmpty()
+
     def _rows(self, versions: list[str]) -> DataFrame:
         schema = clean_transactions_schema()
         if not versions:
             return self.spark.createDataFrame([], schema)
         stored = self.spark.read.schema(schema).parquet(*(f"{self.ledger_path}/version={v}" for v in versions))
-        return latest_export(stored.select(*CLEAN_COLUMNS))
+        rows = stored.select(*CLEAN_COLUMNS)
+        # A snapshot holds each line once: alone, it needs no merging.
+        return rows if len(versions) == 1 and self._is_snapshot(versions[0]) else latest_export(rows)
 
     def current(self) -> DataFrame:
         """The stored ledger: one clean row per (source_file, line_no)."""

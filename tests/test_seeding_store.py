@@ -121,3 +121,21 @@ def test_compaction_keeps_the_ledger_and_survives_a_stop(spark, monkeypatch):
     after = ledger()
     assert len(after) == len(before) and len(store.versions()) == 2
     assert store.compact() != snapshot and len(store.versions()) == 1 and ledger() == after
+
+
+def test_a_compacted_ledger_is_read_without_merging(spark):
+    """The snapshot alone holds each line once; with a later version, lines are merged again."""
+    rows = [(f"T{k}", "V1", "I1", "2024-01-01", "1.00", "GBP", "6000", "a", "f", k, dt.datetime(2024, month, 1)) for k in range(3) for month in (1, 2)]
+    postings = spark.createDataFrame(rows, RAW)
+    store = LedgerStore(spark, new_work_dir(spark, "store-test"))
+
+    def shuffles():
+        return "Exchange" in store.current()._jdf.queryExecution().executedPlan().toString()
+
+    store.apply(postings.where("month(exported_at) = 1"))
+    assert shuffles()
+    store.apply(postings)
+    store.compact()
+    assert not shuffles() and store.current().count() == 3
+    store.apply(spark.createDataFrame([(*rows[0][:-1], dt.datetime(2024, 3, 1))], RAW))
+    assert shuffles() and store.current().count() == 3
