@@ -63,15 +63,11 @@ def posting_anomaly_scores(clean: DataFrame, vendors: DataFrame) -> DataFrame:
         F.percentile_approx("_late", 0.9, ACCURACY).alias("_late_p90"),
     )
     pair_rows = keyed.groupBy("_vendor", "_account").agg(F.count(F.lit(1)).alias("_pair_rows"))
-    vendor_rows = keyed.groupBy("_vendor").agg(F.count(F.lit(1)).alias("_vendor_rows"))
-
-    scored = (
-        keyed.join(by_vendor, "_vendor")
-        .join(by_account, "_account")
-        .join(pair_rows, ["_vendor", "_account"])
-        .join(vendor_rows, "_vendor")
-        .crossJoin(F.broadcast(lateness))
-    )
+    vendor_rows = pair_rows.groupBy("_vendor").agg(F.sum("_pair_rows").alias("_vendor_rows"))
+
+    # All that is usual for a posting meets in one row per vendor and account, so that postings are joined, and shuffled, once.
+    usual = pair_rows.join(vendor_rows, "_vendor").join(by_vendor, "_vendor").join(by_account, "_account")
+    scored = keyed.join(usual, ["_vendor", "_account"]).crossJoin(F.broadcast(lateness))
     amount_vendor = _z(F.col("_log_amount"), F.col("v_med"), F.col("v_mad"))
     amount_account = _z(F.col("_log_amount"), F.col("a_med"), F.col("a_mad"))
     amount_category = F.coalesce(_z(F.col("_log_amount"), F.col("c_med"), F.greatest(F.col("c_mad"), F.col("v_mad"))), F.lit(0.0))

@@ -89,3 +89,18 @@ def test_classifier_leaves_nothing_cached(spark, small_dir):
     before = set(cached().keySet())
     jobs.duplicate_review_classifier(spark, small_dir)
     assert set(cached().keySet()) <= before
+
+
+def test_postings_are_joined_once_with_what_is_usual(spark):
+    """Each further join would shuffle the whole ledger again."""
+    clean = spark.createDataFrame(
+        [("f", 1, None, "T1", "V1", "6000", 10.0, None)],
+        "source_file string, line_no long, exported_at timestamp_ntz, transaction_id string, vendor_id string, gl_account string, amount double, txn_date timestamp_ntz",
+    )
+    vendors = spark.createDataFrame([("V1", "travel")], "vendor_id string, category string")
+    node = anomaly.posting_anomaly_scores(clean, vendors)._jdf.queryExecution().optimizedPlan()
+    joins = 0
+    while node.children().nonEmpty():
+        joins += node.nodeName() == "Join"
+        node = node.children().head()
+    assert joins == 2  # the other one adds the single row of usual delays
