@@ -53,6 +53,13 @@ def shingle_sets(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes[new], np.searchsorted(row[new], np.arange(len(counts) + 1))
 
 
+def _cell_shingles(part: pa.Table, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """:func:`shingle_sets` of a whole cell, worked out over a few texts at a time: their words take many times the room of their shingles."""
+    sets = [shingle_sets(batch["text"], size) for batch in by_size(part.select(["text"]).to_batches(), "text")]
+    counts = np.concatenate([np.diff(offsets) for _, offsets in sets])
+    return np.concatenate([hashes for hashes, _ in sets]), np.concatenate(([0], np.cumsum(counts)))
+
+
 def _sketcher(size: int, coordinates: int):
     random = np.random.default_rng(20)
     factors = random.integers(0, 1 << 63, coordinates, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -113,14 +120,14 @@ def _links(signatures: np.ndarray, hashes: np.ndarray, offsets: np.ndarray, thre
     group = np.arange(len(signatures))
     vocabulary, codes = np.unique(hashes, return_inverse=True)
     sizes = np.diff(offsets)
-    marks = np.zeros(len(vocabulary), np.int64)
+    marks = np.zeros(len(vocabulary), np.int8)
     found = []
     for k, others in _partners(signatures, threshold):
         if not (group[others] != group[k]).any():
             continue
         own = codes[offsets[k] : offsets[k + 1]]
         marks[own] = 1
-        shared = np.add.reduceat(marks[codes], offsets[:-1])
+        shared = np.add.reduceat(marks[codes], offsets[:-1], dtype=np.int64)
         marks[own] = 0
         for other in others[100 * shared[others] >= percent * (sizes[k] + sizes[others] - shared[others])]:
             if group[other] != group[k]:
@@ -159,7 +166,7 @@ def _comparer(size: int, threshold: int, percent: int):
         for table in whole_groups(batches, "cell"):
             links = []
             for part, signatures in _cells(table):
-                hashes, offsets = shingle_sets(part["text"].chunk(0), size)
+                hashes, offsets = _cell_shingles(part, size)
                 units = part["unit"].to_numpy()
                 links += [(units[a], units[b]) for a, b in _links(signatures, hashes, offsets, threshold, percent)]
             src, dst = np.array(links, np.int64).reshape(-1, 2).T
@@ -257,7 +264,8 @@ def drop_near_duplicates(
     these one stays, whatever the text.  Rows without an id come last in a group.
     """
     numbered = number_texts(docs, id_col, text_col)
-    kept = _groups(numbered, shingle, percent, coordinates, threshold).where("kept")
+    # Looked up in a hash table, so that no task sorts, and holds, the texts.
+    kept = _groups(numbered, shingle, percent, coordinates, threshold).where("kept").hint("shuffle_hash")
     return numbered.rows_of(docs, kept, "left_semi", id_col, text_col)
 
 

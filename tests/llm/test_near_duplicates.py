@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 
 from ledgerscope.llm import near_duplicates
-from ledgerscope.llm.near_duplicates import near_duplicate_documents, near_duplicate_groups
+from ledgerscope.llm.near_duplicates import drop_near_duplicates, near_duplicate_documents, near_duplicate_groups
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -98,3 +100,27 @@ def test_collisions_counted_list_by_list_equal_all_pairs():
         got = {(k, int(other)) for k, others in near_duplicates._partners(signatures, threshold) for other in others}
         equal = (signatures[:, None] == signatures[None]).sum(2) >= threshold
         assert got == {(a, b) for a in range(texts) for b in range(a + 1, texts) if equal[a, b]}
+
+
+def test_shingles_of_a_large_cell_take_little_room():
+    """Memory beyond the result does not grow with the number of texts compared at once."""
+    rng = random.Random(3)
+    texts = pa.table({"text": [" ".join(rng.choices("abcdefgh", k=1000)) for _ in range(4000)]})
+    tracemalloc.start()
+    try:
+        hashes, offsets = near_duplicates._cell_shingles(texts, 5)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    whole, bounds = near_duplicates.shingle_sets(texts["text"].chunk(0), 5)
+    assert (offsets == bounds).all() and (hashes == whole).all()
+    assert peak < 2 * hashes.nbytes + 80_000_000
+
+
+def test_texts_are_not_sorted_to_keep_one_of_each_group(spark):
+    docs = spark.createDataFrame([(1, "a b c d e f"), (2, "a b c d e f"), (3, "other words")], "doc_id long, text string")
+    result = drop_near_duplicates(docs)
+    assert sorted(r.doc_id for r in result.collect()) == [1, 3]
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.splitlines() if "LeftSemi" in line]
+    assert joins and all("ShuffledHashJoin" in line for line in joins)
