@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerscope.operators.screens import dated_payments
-from ledgerscope.session import checkpoint_root
+from ledgerscope.session import checkpoint_root, stored
 
 
 def star_edges(df: DataFrame, group_cols, node_col: str) -> DataFrame:
@@ -117,14 +117,16 @@ def duplicate_payment_clusters(clean: DataFrame, window_days: int = 3) -> DataFr
     """Chains of near-duplicate payments, as clusters of transaction IDs.
 
     Postings of one vendor and amount belong together when each is at most
-    ``window_days`` after the one before.  That needs no list of all pairs:
-    postings of one day are linked to the day's smallest ID, and each day to the
-    next one in reach.
+    ``window_days`` after the one before.  That needs no list of all pairs: days
+    in reach of each other form a chain, and each of its postings is linked to the
+    chain's smallest ID.  Only IDs that stand in several chains are left to join.
     """
     dated = dated_payments(clean)
-    days = dated.groupBy("vendor_id", "amount", "_day").agg(F.min("transaction_id").alias("src"))
-    following = Window.partitionBy("vendor_id", "amount").orderBy("_day")
-    steps = days.select("src", F.lead("src").over(following).alias("dst"), F.datediff(F.lead("_day").over(following), "_day").alias("_gap"))
-    within = star_edges(dated, ["vendor_id", "amount", "_day"], "transaction_id")
-    edges = within.unionByName(steps.where((F.col("_gap") <= window_days) & (F.col("src") != F.col("dst"))).select("src", "dst"))
+    days = dated.groupBy("vendor_id", "amount", "_day").agg(F.min("transaction_id").alias("_least"))
+    by_day = Window.partitionBy("vendor_id", "amount").orderBy("_day")
+    gaps = days.withColumn("_gap", (F.datediff("_day", F.lag("_day").over(by_day)) > window_days).cast("int"))
+    chains = gaps.withColumn("_chain", F.coalesce(F.sum("_gap").over(by_day), F.lit(0)))
+    smallest = chains.select("vendor_id", "amount", "_day", F.min("_least").over(Window.partitionBy("vendor_id", "amount", "_chain")).alias("dst"))
+    edges = dated.join(smallest, ["vendor_id", "amount", "_day"]).select(F.col("transaction_id").alias("src"), "dst").where("src != dst")
+    edges = stored(edges, "payment-chains")
     return component_members(connected_components(edges.select(F.col("src").alias("node")), edges), "transaction_id")

@@ -98,3 +98,17 @@ def test_vendor_entity_clusters(spark):
                                     "vendor_id string, vendor_name string, category string")
     got = {r.vendor_id: (r.cluster_id, r.cluster_size) for r in graph.vendor_entity_clusters(clean, vendors).collect()}
     assert got == {v: ("V1", 4) for v in ("V1", "V2", "V3", "V4")}
+
+
+def test_long_payment_chain_takes_one_round(spark, monkeypatch):
+    """Rounds don't grow with the length of a chain of payments."""
+    steps = []
+    towards = graph._towards_smallest
+    monkeypatch.setattr(graph, "_towards_smallest", lambda links, larger: steps.append(larger) or towards(links, larger))
+    rows = [(f"T{(i * 37) % 101:03d}", "V1", i) for i in range(101)]
+    clean = spark.createDataFrame(rows, "transaction_id string, vendor_id string, day int").selectExpr(
+        "transaction_id", "vendor_id", "cast(5 as decimal(18,2)) as amount", "cast(date_add(date'2024-01-01', day * 3) as timestamp_ntz) as txn_date"
+    )
+    got = graph.duplicate_payment_clusters(clean).collect()
+    assert len(got) == 101 and {(r.cluster_id, r.cluster_size) for r in got} == {("T000", 101)}
+    assert steps == [True, False]
